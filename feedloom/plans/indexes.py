@@ -169,3 +169,30 @@ def hashtag_lookup_posts(spark: SparkSession, folder: str, tag: str = "morrowfes
     return raw.where(F.array_contains(folded, F.lower(F.lit(tag)))).select(
         "day", "post_id", "screen_name", "retweets", "text"
     )
+
+
+def refresh_late_days(spark: SparkSession, folder: str, cutoff: str = "2024-03-20 00:00:00") -> DataFrame:
+    """Append posts received since ``cutoff`` and rebuild only the days they touch.
+
+    The raw table and the derived tables first hold what was received before
+    the cutoff.  The new rows are appended as their own batch; the touched
+    days are their distinct days, however old.  Returns, per touched day,
+    the raw rows it holds after the refresh.
+    """
+    from feedloom.plans.daily import raw_days
+
+    limit = F.to_timestamp(F.lit(cutoff))
+    rows = common.raw(spark, folder)
+    root = f"{fresh_dir(spark, 'raw')}/posts_raw"
+    append_raw(rows.where(F.col("received_at") < limit), root, "before-cutoff")
+    lexicon = common.lexicon(spark, folder)
+    db = _database(spark, "refresh")
+    run_daily_job(spark, read_raw(spark, root), lexicon, db)
+    new_rows = rows.where(F.col("received_at") >= limit)
+    append_raw(new_rows, root, "since-cutoff")
+    raw = read_raw(spark, root)
+    touched = raw_days(new_rows)
+    if touched:
+        run_daily_job(spark, raw, lexicon, db, days=touched)
+    counts = raw.where(F.col("day").isin(touched)).groupBy("day").agg(F.count(F.lit(1)).alias("raw_rows"))
+    return counts

@@ -82,6 +82,53 @@ def filter_keywords(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.distinct_lines(matched.where(F.size("term_ids") > 0))
 
 
+def clean_post_text(spark: SparkSession, folder: str, steps: list[str] | None = None) -> DataFrame:
+    """Cleaned text of every distinct landed post with text, any language; empty results dropped."""
+    from feedloom.operators.text import clean_text
+
+    posts = common.feed_posts(spark, folder).where(F.col("text").isNotNull()).select("line_id", "text")
+    cleaned = clean_text(ingest.distinct_lines(posts), steps=steps)
+    return cleaned.select("line_id", "clean_text")
+
+
+def _cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    from feedloom.operators.text import clean_text
+
+    posts = common.feed_posts(spark, folder).where(F.col("text").isNotNull()).select("line_id", "text")
+    return clean_text(ingest.distinct_lines(posts), drop_empty=False).select("line_id", "clean_text")
+
+
+def split_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbered lower-case sentences of every distinct landed post, any language."""
+    from feedloom.operators import text as tx
+
+    return tx.split_sentences(_cleaned(spark, folder)).select("line_id", "sentence_no", "sentence")
+
+
+def explode_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word occurrence with its sentence and position."""
+    from feedloom.operators import text as tx
+
+    sentences = tx.split_sentences(_cleaned(spark, folder))
+    return tx.explode_words(sentences).select("line_id", "sentence_no", "word_no", "word")
+
+
+def explode_trigrams(spark: SparkSession, folder: str) -> DataFrame:
+    """Every run of three consecutive words within a sentence."""
+    from feedloom.operators import text as tx
+
+    sentences = tx.split_sentences(_cleaned(spark, folder))
+    return tx.explode_trigrams(sentences).select("line_id", "sentence_no", "start_no", "first", "second", "last")
+
+
+def explode_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tag of every distinct landed post with text, case kept, with its position."""
+    from feedloom.operators import text as tx
+
+    flat = ingest.distinct_lines(ingest.flatten_posts(common.feed_posts(spark, folder)).select("line_id", "hashtags"))
+    return tx.explode_hashtags(flat).select("line_id", "tag_no", "hashtag")
+
+
 def write_raw_bounded_files(
     spark: SparkSession, folder: str, rows_per_file: int = 10_000, fmt: str = "parquet"
 ) -> DataFrame:
