@@ -1,8 +1,10 @@
 """From landed posts to raw table rows: language filter, flattening, dating and ids.
 
-The per-row work (flattening, date parsing, hashing) happens before the one
-shuffle that removes landed copies, so the shuffle carries only the columns a
-caller keeps; Catalyst prunes the rest through the de-duplication.
+Landed rows are hash-partitioned by line_id right after the filter.  That is
+the one shuffle removing landed copies needs anyway; doing it first spreads
+the per-row work (flattening, date parsing, hashing, text cleaning) over all
+tasks even when the input is a single file, and the de-duplication that
+follows finds its input already partitioned and adds no exchange.
 """
 
 from __future__ import annotations
@@ -28,6 +30,11 @@ FLAT_COLUMNS = [
 ]
 
 
+def spread_lines(df: DataFrame) -> DataFrame:
+    """Hash-partition landed rows by line_id, so copies meet in one task."""
+    return df.repartition("line_id")
+
+
 def distinct_lines(df: DataFrame) -> DataFrame:
     """One row per line_id: rows landed twice are identical copies."""
     return df.dropDuplicates(["line_id"])
@@ -157,7 +164,10 @@ def raw_posts(
     """
     if "line_id" not in keep:
         raise ValueError("raw_posts needs line_id among the kept columns")
-    return distinct_lines(raw_rows(feed_posts, lang, keep))
+    posts = feed_posts.where(F.col("text").isNotNull())
+    if lang is not None:
+        posts = filter_language(posts, lang)
+    return distinct_lines(raw_rows(spread_lines(posts), None, keep))
 
 
 def raw_table_columns(df: DataFrame) -> DataFrame:

@@ -1,7 +1,10 @@
 """Near-duplicate posts by MinHash locality-sensitive hashing.
 
 Each distinct cleaned text gets a MinHash signature over its word
-three-shingles, computed with built-in hash functions.  The signature is cut
+three-shingles.  Shingles are hashed with Spark's xxhash64; the signature
+(the minimum of each of several universal hash functions over a text's
+shingles) is a vectorised NumPy kernel in a pandas UDF, fed by Arrow
+batches.  The signature is cut
 into bands; texts sharing a band value are candidates.  Instead of pairing
 the members of a band bucket, every member is linked to the bucket's
 smallest text, so the edges grow linearly with the posts even when one
@@ -11,11 +14,14 @@ the near-duplicate groups.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import clean_text_col, words_col
 from feedloom.operators.graph import connected_components
+from feedloom.session import ship_package
 
 BANDS = 16
 ROWS_PER_BAND = 4
@@ -32,12 +38,34 @@ def shingles(words):
     return F.array_distinct(F.transform(runs, lambda s: F.xxhash64(s)))
 
 
+# Universal hash functions h(x) = (a * x + b) mod p over the shingle hashes,
+# with the Mersenne prime p = 2^31 - 1 (products stay below 2^62) and
+# coefficients drawn once from a fixed seed.
+PRIME = (1 << 31) - 1
+COEFFICIENT_SEED = 20240301
+
+
+def _coefficients(size: int):
+    rng = np.random.default_rng(COEFFICIENT_SEED)
+    a = rng.integers(1, PRIME, size=size, dtype=np.int64)
+    b = rng.integers(0, PRIME, size=size, dtype=np.int64)
+    return a, b
+
+
 def signature(shingle_hashes, size: int):
-    """MinHash signature: for each seed, the smallest seeded hash over the shingles."""
-    return F.transform(
-        F.sequence(F.lit(1), F.lit(size)),
-        lambda seed: F.array_min(F.transform(shingle_hashes, lambda h: F.xxhash64(h, seed))),
-    )
+    """MinHash signature: for each hash function, its minimum over the text's shingles."""
+    a, b = _coefficients(size)
+
+    @F.pandas_udf("array<bigint>")
+    def minhash(hashes: pd.Series) -> pd.Series:
+        out = []
+        for h in hashes:
+            x = (np.asarray(h, dtype=np.int64) % PRIME)[:, None]
+            values = (x * a[None, :] + b[None, :]) % PRIME
+            out.append(values.min(axis=0))
+        return pd.Series(out)
+
+    return minhash(shingle_hashes)
 
 
 def near_duplicate_groups(posts: DataFrame, text: str = "text", key: str = "post_id") -> DataFrame:
@@ -49,6 +77,7 @@ def near_duplicate_groups(posts: DataFrame, text: str = "text", key: str = "post
     cleaned = posts.select(key, F.lower(clean_text_col(F.col(text))).alias("clean")).where(
         F.col("clean").isNotNull()
     )
+    ship_package(posts.sparkSession)
     texts = cleaned.groupBy("clean").agg(F.min(key).alias("text_key"))
     sig = texts.select(
         "text_key", signature(shingles(words_col(F.regexp_replace("clean", r"\.", " "))), BANDS * ROWS_PER_BAND).alias("sig")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.text import mentions_col, split_tags_col
 from feedloom.operators import approx, graph, profiles
 from feedloom.operators import index as ix
-from feedloom.operators.ingest import distinct_lines, flatten_posts, with_event_time
+from feedloom.operators.ingest import distinct_lines, flatten_posts, spread_lines, with_event_time
 from feedloom.operators.models import (
     fit_language_model,
     fit_popularity_model,
@@ -104,7 +104,8 @@ def mention_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def account_profile_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert posts into a profile table in two arrival batches, re-applying the first."""
-    posts = flatten_posts(common.feed_posts(spark, folder)).where(F.col("screen_name").isNotNull())
+    landed = spread_lines(common.feed_posts(spark, folder).where(F.col("text").isNotNull()))
+    posts = flatten_posts(landed).where(F.col("screen_name").isNotNull())
     posts = distinct_lines(with_event_time(posts)).where(F.col("event_time").isNotNull())
     posts = posts.select(
         "screen_name", "line_id", "received_at", "event_time", "lang", "time_zone", "followers_count", "friends_count"

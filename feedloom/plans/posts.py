@@ -44,7 +44,7 @@ def ingest_posts_batch(spark: SparkSession, folder: str, lang: str = "en") -> Da
 def post_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Parse created_at of every distinct landed line into event_time, day and time_of_day."""
     posts = common.feed_posts(spark, folder).where(F.col("created_at").isNotNull())
-    dated = ingest.with_event_time(posts.select("line_id", "created_at"))
+    dated = ingest.with_event_time(ingest.spread_lines(posts.select("line_id", "created_at")))
     return ingest.distinct_lines(dated).select(
         "line_id", "created_at", "event_time", "day", "time_of_day"
     )
@@ -52,15 +52,15 @@ def post_event_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def post_content_id(spark: SparkSession, folder: str) -> DataFrame:
     """The content id of every distinct landed post with text, any language."""
-    posts = common.feed_posts(spark, folder)
+    posts = ingest.spread_lines(common.feed_posts(spark, folder).where(F.col("text").isNotNull()))
     flat = ingest.with_event_time(ingest.flatten_posts(posts))
     return ingest.distinct_lines(ingest.with_content_id(flat)).select("line_id", "post_id")
 
 
 def flatten_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Flat fields of every distinct landed post with text, any language."""
-    flat = ingest.flatten_posts(common.feed_posts(spark, folder))
-    return ingest.distinct_lines(flat).select("line_id", *ingest.FLAT_COLUMNS)
+    posts = ingest.spread_lines(common.feed_posts(spark, folder).where(F.col("text").isNotNull()))
+    return ingest.distinct_lines(ingest.flatten_posts(posts)).select("line_id", *ingest.FLAT_COLUMNS)
 
 
 def filter_language(spark: SparkSession, folder: str, lang: str = "en") -> DataFrame:
@@ -78,7 +78,7 @@ def filter_language(spark: SparkSession, folder: str, lang: str = "en") -> DataF
 def filter_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct posts whose text contains an active tracked term, with the matching term ids."""
     posts = common.feed_posts(spark, folder).where(F.col("text").isNotNull()).select("line_id", "text")
-    matched = match_terms(posts, common.tracked_terms(spark, folder))
+    matched = match_terms(ingest.spread_lines(posts), common.tracked_terms(spark, folder))
     return ingest.distinct_lines(matched.where(F.size("term_ids") > 0))
 
 
@@ -125,7 +125,8 @@ def explode_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     """Every tag of every distinct landed post with text, case kept, with its position."""
     from feedloom.operators import text as tx
 
-    flat = ingest.distinct_lines(ingest.flatten_posts(common.feed_posts(spark, folder)).select("line_id", "hashtags"))
+    posts = ingest.spread_lines(common.feed_posts(spark, folder).where(F.col("text").isNotNull()))
+    flat = ingest.distinct_lines(ingest.flatten_posts(posts).select("line_id", "hashtags"))
     return tx.explode_hashtags(flat).select("line_id", "tag_no", "hashtag")
 
 

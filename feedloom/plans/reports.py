@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.text import has_retweet_marker, mentions_col, split_tags_col, words_col
 from feedloom.functions.timefmt import utc_hour, utc_midnight_after
 from feedloom.operators import index as ix
-from feedloom.operators.ingest import distinct_lines, with_event_time
+from feedloom.operators.ingest import distinct_lines, spread_lines, with_event_time
 from feedloom.operators.reports import folded, top_k, with_share
 from feedloom.operators.terms import active_terms, match_terms
 from feedloom.operators.text import post_sentences
@@ -22,7 +22,7 @@ def _dated_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 def _dated_posts_any_language(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct landed posts with text and a parseable date, any language."""
-    posts = common.feed_posts(spark, folder).where(F.col("text").isNotNull())
+    posts = spread_lines(common.feed_posts(spark, folder).where(F.col("text").isNotNull()))
     dated = with_event_time(
         posts.select(
             "line_id",

@@ -21,6 +21,16 @@ BATCH_COLUMN = "batch"
 RAW_ROWS_PER_FILE = 10_000
 
 
+def by_day(df: DataFrame) -> DataFrame:
+    """Group rows by day before a day-partitioned write.
+
+    The rebalance hint lets adaptive execution pack small days into few
+    tasks and split a large day over several, so each task writes few day
+    folders and files stay near the advisory size at any scale.
+    """
+    return df.hint("rebalance", "day")
+
+
 def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.StringType())])
 
@@ -64,7 +74,8 @@ def append_raw(
             BATCH_COLUMN,
         )
     (
-        writer_df.write.mode("overwrite")
+        by_day(writer_df)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", rows_per_file)
         .partitionBy("day", BATCH_COLUMN)
@@ -119,7 +130,7 @@ def publish_days(
     are registered in the catalog by the insert.  Write errors propagate.
     """
     ensure_day_table(spark, table, schema)
-    ordered = df.select(*[f.name for f in schema.fields if f.name != "day"], "day")
+    ordered = by_day(df.select(*[f.name for f in schema.fields if f.name != "day"], "day"))
     staged = ordered.persist()
     try:
         counts = {r["day"]: r["n"] for r in staged.groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -186,7 +197,8 @@ def export_tsv(df: DataFrame, root: str, columns: Sequence[str]) -> None:
         "day",
     )
     (
-        lines.write.mode("overwrite")
+        by_day(lines)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .text(root)
