@@ -134,7 +134,9 @@ def near_duplicate_posts(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(raw.select("post_id", "text").distinct())
 
 
-HELD_OUT = F.col("line_id") % 10 == 0
+def held_out():
+    """Posts whose line_id ends in 0 are held out of training."""
+    return F.col("line_id") % 10 == 0
 
 
 def text_language_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,14 +146,14 @@ def text_language_model(spark: SparkSession, folder: str) -> DataFrame:
             "line_id", "text", language_label(F.col("user.lang")).alias("label")
         )
     )
-    train = posts.where(~HELD_OUT & F.col("label").isNotNull())
+    train = posts.where(~held_out() & F.col("label").isNotNull())
     model = fit_language_model(train)
-    return predict_language(model, posts.where(HELD_OUT)).select("line_id", "lang_pred")
+    return predict_language(model, posts.where(held_out())).select("line_id", "lang_pred")
 
 
 def retweet_popularity_model(spark: SparkSession, folder: str) -> DataFrame:
     """Score held-out raw posts by how likely they reach ten or more retweets."""
     raw = common.raw(spark, folder).where(F.col("retweets").isNotNull())
     labelled = raw.withColumn("label", (F.col("retweets") >= 10).cast("double"))
-    model = fit_popularity_model(labelled.where(~HELD_OUT))
-    return score_popularity(model, labelled.where(HELD_OUT)).select("line_id", "score")
+    model = fit_popularity_model(labelled.where(~held_out()))
+    return score_popularity(model, labelled.where(held_out())).select("line_id", "score")
