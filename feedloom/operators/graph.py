@@ -20,6 +20,11 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back, cutting its lineage."""
+    return _cut(df)
+
+
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Both directions of every edge, without self loops or repeats."""
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(F.col("src") != F.col("dst"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import clean_text_col, words_col
-from feedloom.operators.graph import connected_components
+from feedloom.operators.graph import _cut, connected_components
 from feedloom.session import ship_package
 
 BANDS = 16
@@ -52,20 +52,30 @@ def _coefficients(size: int):
     return a, b
 
 
-def signature(shingle_hashes, size: int):
-    """MinHash signature: for each hash function, its minimum over the text's shingles."""
-    a, b = _coefficients(size)
+def band_keys(shingle_hashes, bands: int = BANDS, rows: int = ROWS_PER_BAND):
+    """One key per band of the MinHash signature of each text's shingle hashes.
+
+    The signature takes, for each of ``bands * rows`` universal hash
+    functions, the minimum over the text's shingles; each band's ``rows``
+    values are then folded into one 64-bit key (with the band number, so
+    equal values in different bands never collide).
+    """
+    a, b = _coefficients(bands * rows)
+    band_ids = np.arange(bands, dtype=np.int64)
 
     @F.pandas_udf("array<bigint>")
-    def minhash(hashes: pd.Series) -> pd.Series:
+    def minhash_bands(hashes: pd.Series) -> pd.Series:
         out = []
         for h in hashes:
             x = (np.asarray(h, dtype=np.int64) % PRIME)[:, None]
-            values = (x * a[None, :] + b[None, :]) % PRIME
-            out.append(values.min(axis=0))
+            sig = ((x * a[None, :] + b[None, :]) % PRIME).min(axis=0).reshape(bands, rows)
+            key = band_ids.copy()
+            for j in range(rows):
+                key = key * np.int64(PRIME) + sig[:, j]
+            out.append(key)
         return pd.Series(out)
 
-    return minhash(shingle_hashes)
+    return minhash_bands(shingle_hashes)
 
 
 def near_duplicate_groups(posts: DataFrame, text: str = "text", key: str = "post_id") -> DataFrame:
@@ -74,22 +84,18 @@ def near_duplicate_groups(posts: DataFrame, text: str = "text", key: str = "post
     Posts with equal cleaned text are always grouped; group_id is the
     smallest key of the group.  Posts without a near duplicate give no row.
     """
+    ship_package(posts.sparkSession)
     cleaned = posts.select(key, F.lower(clean_text_col(F.col(text))).alias("clean")).where(
         F.col("clean").isNotNull()
     )
-    ship_package(posts.sparkSession)
+    # Cleaned once and written to the shared folder: it feeds both the
+    # signatures and the final grouping.
+    cleaned = _cut(cleaned)
     texts = cleaned.groupBy("clean").agg(F.min(key).alias("text_key"))
-    sig = texts.select(
-        "text_key", signature(shingles(words_col(F.regexp_replace("clean", r"\.", " "))), BANDS * ROWS_PER_BAND).alias("sig")
-    )
-    bands = sig.select(
-        "text_key",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(BANDS - 1)),
-                lambda b: F.xxhash64(F.slice("sig", b * ROWS_PER_BAND + 1, ROWS_PER_BAND)),
-            )
-        ).alias("band", "band_hash"),
+    keyed = cleaned.join(texts, "clean")
+    words = words_col(F.regexp_replace("clean", r"\.", " "))
+    bands = _cut(
+        texts.select("text_key", F.posexplode(band_keys(shingles(words))).alias("band", "band_hash"))
     )
     heads = bands.groupBy("band", "band_hash").agg(F.min("text_key").alias("head"))
     links = bands.join(heads, ["band", "band_hash"]).where(F.col("text_key") != F.col("head")).select(
@@ -98,7 +104,6 @@ def near_duplicate_groups(posts: DataFrame, text: str = "text", key: str = "post
     nodes = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node")))
     comps = connected_components(nodes, links)
     text_group = comps.select(F.col("node").alias("text_key"), F.col("component").alias("text_group"))
-    keyed = cleaned.join(texts, "clean")
     grouped = keyed.join(text_group, "text_key", "left").select(
         key, F.coalesce(F.col("text_group"), F.col("text_key")).alias("group_key")
     ).distinct()

@@ -53,7 +53,7 @@ def _tag_graph(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Nodes (folded tags) and weighted co-occurrence edges over all dated raw posts."""
     raw = _dated_raw(spark, folder)
     tags = F.array_sort(F.array_distinct(F.transform(split_tags_col(F.col("hashtags")), folded)))
-    per_post = raw.select("post_id", tags.alias("tags")).where(F.size("tags") >= 1)
+    per_post = graph.checkpointed(raw.select("post_id", tags.alias("tags")).where(F.size("tags") >= 1))
     nodes = per_post.select(F.explode("tags").alias("node")).distinct()
     n = F.size("tags")
     pairs = F.flatten(

@@ -30,3 +30,20 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for i, name in enumerate(names):
         assert abs(got[name] - r[i]) < 1e-8
+
+
+def test_near_duplicates_group_edited_copies(spark):
+    from feedloom.operators.neardup import near_duplicate_groups
+
+    # Made-up posts: a template with one changed word, an exact copy, and unrelated texts.
+    base = "the quick brown fox jumps over the lazy dog near the old river bank today"
+    rows = [
+        ("p1", base),
+        ("p2", base),
+        ("p3", base.replace("today", "tonight")),
+        ("p4", "completely different words about cooking pasta with fresh tomato sauce"),
+        ("p5", "another unrelated sentence on trains buses and city traffic at noon"),
+    ]
+    groups = {r["post_id"]: (r["group_id"], r["group_size"]) for r in near_duplicate_groups(
+        spark.createDataFrame(rows, "post_id string, text string")).collect()}
+    assert groups == {"p1": ("p1", 3), "p2": ("p1", 3), "p3": ("p1", 3)}
