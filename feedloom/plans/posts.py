@@ -167,7 +167,6 @@ def archive_raw_day(spark: SparkSession, folder: str, destination: str | None =
     if not days:
         return spark.createDataFrame([], schema)
     day = days[0]
-    archive_day(spark, raw, dest, day)
     source_rows, copied_rows = archive_day(spark, raw, dest, day)
     return spark.createDataFrame([(day, source_rows, copied_rows)], schema)
 

@@ -124,30 +124,30 @@ def publish_days(
 ) -> dict[dt.date, int]:
     """Publish the day partitions of ``df`` into a catalog table and return rows per day.
 
-    Each day present in ``df`` replaces that day's partition; other days stay
-    as they are.  Days listed in ``days`` for which ``df`` has no rows are
-    dropped, so a day whose new result is empty ends with no rows.  Partitions
-    are registered in the catalog by the insert.  Write errors propagate.
+    Each day present in ``df`` replaces that day's partition (dynamic
+    partition overwrite) and is registered in the catalog by the insert;
+    other days stay as they are.  Days listed in ``days`` are cleared first,
+    so a listed day whose new result is empty ends with no rows.  The result
+    is computed once; the returned counts (for the listed days, or for every
+    day of the table when ``days`` is None) are read back from the table.
+    Write errors propagate.
     """
     ensure_day_table(spark, table, schema)
+    if days:
+        present = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        stale = [d for d in days if f"day={d.isoformat()}" in present]
+        if stale:
+            specs = ", ".join(f"PARTITION (day={_day_literal(d)})" for d in stale)
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
     ordered = by_day(df.select(*[f.name for f in schema.fields if f.name != "day"], "day"))
-    staged = ordered.persist()
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        counts = {r["day"]: r["n"] for r in staged.groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()}
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            staged.write.insertInto(table, overwrite=True)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        ordered.write.insertInto(table, overwrite=True)
     finally:
-        staged.unpersist()
-    for day in days or ():
-        if day not in counts:
-            spark.sql(
-                f"ALTER TABLE {table} DROP IF EXISTS PARTITION (day={_day_literal(day)})"
-            )
-    return counts
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    spark.catalog.refreshTable(table)
+    return {r["day"]: r["rows"] for r in table_day_counts(spark, table, days).collect()}
 
 
 def table_day_counts(spark: SparkSession, table: str, days: Sequence[dt.date] | None = None) -> DataFrame:
