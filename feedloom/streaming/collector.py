@@ -31,6 +31,9 @@ def _built_days(spark: SparkSession, log_root: str) -> set:
     return {r["day"] for r in log.select("day").distinct().collect()}
 
 
+DAYS = T.StructType([T.StructField("day", T.DateType())])
+
+
 def start_collector(
     lines: DataFrame,
     raw_root: str,
@@ -41,11 +44,18 @@ def start_collector(
     lang: str = "en",
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Ingest feed lines continuously and publish the daily tables of finished days."""
+    """Ingest feed lines continuously and publish the daily tables of finished days.
+
+    Besides the build log, a small log of the days each micro-batch held
+    (``<log_root>_days``) tells which days have raw rows, so finding the
+    finished days never scans the raw table.
+    """
     rows = raw_rows_from_lines(distinct_stream_lines(lines), lang)
     spark = lines.sparkSession
-    # An empty log, so the first micro-batch can read it.
+    days_root = f"{log_root.rstrip('/')}_days"
+    # Empty logs, so the first micro-batch can read them.
     write_batch(spark.createDataFrame([], EMPTY_LOG), log_root, "init")
+    write_batch(spark.createDataFrame([], DAYS), days_root, "init")
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
@@ -58,10 +68,12 @@ def start_collector(
             df.unpersist()
         if not days:
             return
+        write_batch(spark.createDataFrame([(d,) for d in days], DAYS), days_root, tag)
+        seen = spark.read.schema(f"day date, {BATCH} string").parquet(days_root)
         raw = read_raw(spark, raw_root)
         latest = days[-1]
         built = _built_days(spark, log_root)
-        stored = sorted(r["day"] for r in raw.where(F.col("day") < F.lit(latest)).select("day").distinct().collect())
+        stored = sorted(r["day"] for r in seen.where(F.col("day") < F.lit(latest)).select("day").distinct().collect())
         finished = [d for d in stored if d not in built]
         late = [d for d in days if d in built]
         todo = sorted(set(finished) | set(late))
