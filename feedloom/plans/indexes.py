@@ -179,7 +179,7 @@ def refresh_late_days(spark: SparkSession, folder: str, cutoff: str = "2024-03-2
     days are their distinct days, however old.  Returns, per touched day,
     the raw rows it holds after the refresh.
     """
-    from feedloom.plans.daily import raw_days
+    from feedloom.plans.daily import refresh_days
 
     limit = F.to_timestamp(F.lit(cutoff))
     rows = common.raw(spark, folder)
@@ -189,10 +189,6 @@ def refresh_late_days(spark: SparkSession, folder: str, cutoff: str = "2024-03-2
     db = _database(spark, "refresh")
     run_daily_job(spark, read_raw(spark, root), lexicon, db)
     new_rows = rows.where(F.col("received_at") >= limit)
-    append_raw(new_rows, root, "since-cutoff")
+    touched = refresh_days(spark, root, new_rows, lexicon, db, "since-cutoff")
     raw = read_raw(spark, root)
-    touched = raw_days(new_rows)
-    if touched:
-        run_daily_job(spark, raw, lexicon, db, days=touched)
-    counts = raw.where(F.col("day").isin(touched)).groupBy("day").agg(F.count(F.lit(1)).alias("raw_rows"))
-    return counts
+    return raw.where(F.col("day").isin(touched)).groupBy("day").agg(F.count(F.lit(1)).alias("raw_rows"))

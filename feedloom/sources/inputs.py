@@ -44,3 +44,15 @@ def read_tracked_terms(spark: SparkSession, path: str) -> DataFrame:
 def table_path(folder: str, name: str) -> str:
     """Path of a named Parquet table inside a folder of tables."""
     return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def read_posts(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Posts from landed JSON-lines files, read with the declared post layout.
+
+    Extra fields are ignored and missing ones are null.  Lines that are not
+    posts (notices, blank or cut-off lines) come back with a null text and
+    are dropped by the raw-post operators.  ``streaming=True`` returns a
+    streaming DataFrame over the same folder.
+    """
+    reader = spark.readStream if streaming else spark.read
+    return reader.schema(schemas.FEED_MESSAGE).option("mode", "PERMISSIVE").json(path)

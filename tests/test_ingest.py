@@ -67,3 +67,26 @@ def test_raw_posts_plan_has_one_exchange_and_no_python(spark):
     plan = ingest.raw_posts(frame(spark, GOLDEN))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_read_posts_from_json_lines(spark, scratch):
+    # Made-up feed lines: a post, a delete notice, a cut-off line and a blank line.
+    lines = [
+        '{"created_at":"Wed Aug 29 17:12:58 +0000 2012","text":"hi #a","retweet_count":3,'
+        '"user":{"screen_name":"ann","lang":"en"},"entities":{"hashtags":[{"text":"a"}]},"extra":1}',
+        '{"delete":{"status":{"id":1}}}',
+        '{"text":',
+        "",
+    ]
+    path = f"{scratch}/landed"
+    import os
+
+    os.makedirs(path)
+    with open(f"{path}/part-0.json", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    from feedloom.sources.inputs import read_posts
+
+    posts = read_posts(spark, path).withColumn("line_id", F.monotonically_increasing_id()).withColumn(
+        "received_at", F.current_timestamp())
+    raw = ingest.raw_posts(posts).collect()
+    assert len(raw) == 1 and raw[0]["retweets"] == 3 and raw[0]["hashtags"] == "a"
