@@ -49,7 +49,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     neighbours, then jumps to its label's own label, which halves long
     chains; rounds stop when no label changes.
     """
-    adj = _cut(undirected(edges))
+    adj = _cut(undirected(edges)).persist()
     labels = _cut(nodes.select("node").distinct().withColumn("label", F.col("node")))
     for round_no in range(1, max_rounds + 1):
         offered = adj.join(labels, adj["src"] == labels["node"]).select(
@@ -100,7 +100,7 @@ def pagerank(
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     links = _cut(
         edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))
-    )
+    ).persist()
     has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
     ranks = _cut(
         node_ids.join(has_out, "node", "left").select(

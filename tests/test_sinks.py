@@ -89,3 +89,13 @@ def test_staged_lines(spark):
     assert rows[1]["screen_name"] == "short" and rows[1]["text"] is None
     bad = {(r["file_path"], r["line_no"]): r["reason"] for r in validate_staged_ids(lines).collect()}
     assert bad == {("yymmdd=20240301/0", 1): "short", ("yymmdd=20240302/0", 0): "mismatch"}
+
+
+def test_day_limited_raw_read_prunes_partitions(spark, scratch):
+    raw = raw_posts(frame(spark, GOLDEN))
+    append_raw(raw, f"{scratch}/raw", "b1")
+    scan = read_raw(spark, f"{scratch}/raw", [dt.date(2012, 8, 30)])
+    plan = scan._jdf.queryExecution().executedPlan().toString()
+    partition_filters = plan[plan.index("PartitionFilters:"):].split("]")[0]
+    assert "day" in partition_filters
+    assert scan.count() == raw.where(F.col("day") == dt.date(2012, 8, 30)).count()
