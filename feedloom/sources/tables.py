@@ -181,6 +181,35 @@ def archive_day(spark: SparkSession, raw: DataFrame, dest: str, day: dt.date) ->
     return source_rows, copied_rows
 
 
+def archive_days(
+    spark: SparkSession, raw: DataFrame, dest: str, days: Sequence[dt.date]
+) -> dict[dt.date, tuple[int, int]]:
+    """Copy several raw days to ``dest`` in one write and verify each by row count.
+
+    Returns {day: (source rows, copied rows)} and raises when any day differs.
+    Copying a day again replaces its earlier copy.
+    """
+    chosen = raw.where(F.col("day").isin(list(days)))
+    (
+        by_day(chosen)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(dest)
+    )
+    copied = spark.read.schema(schemas.POSTS_RAW).parquet(dest).where(F.col("day").isin(list(days)))
+
+    def per_day(df: DataFrame) -> dict[dt.date, int]:
+        return {r["day"]: r["n"] for r in df.groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+    source, target = per_day(chosen), per_day(copied)
+    result = {d: (source.get(d, 0), target.get(d, 0)) for d in days}
+    bad = {d: pair for d, pair in result.items() if pair[0] != pair[1]}
+    if bad:
+        raise RuntimeError(f"archive copies differ from their source: {bad}")
+    return result
+
+
 def export_tsv(df: DataFrame, root: str, columns: Sequence[str]) -> None:
     """Write rows as header-less, unquoted tab-separated UTF-8 text, one folder per day.
 

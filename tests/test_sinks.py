@@ -99,3 +99,16 @@ def test_day_limited_raw_read_prunes_partitions(spark, scratch):
     partition_filters = plan[plan.index("PartitionFilters:"):].split("]")[0]
     assert "day" in partition_filters
     assert scan.count() == raw.where(F.col("day") == dt.date(2012, 8, 30)).count()
+
+
+def test_daily_job_with_backup(spark, scratch):
+    from feedloom.plans.daily import run_daily_job
+
+    raw = raw_posts(frame(spark, GOLDEN))
+    lexicon = spark.createDataFrame([("big", "adj")], "lemma string, pos string")
+    db = create_database(spark, "test_backup_db", f"{scratch}/wh3")
+    counts = run_daily_job(spark, raw, lexicon, db, backup_dir=f"{scratch}/backup")
+    names = {r["table_name"] for r in counts.collect()}
+    assert names == {"post_sentences", "word_index", "pattern_index", "hashtag_index"}
+    copied = spark.read.schema(schemas.POSTS_RAW).parquet(f"{scratch}/backup").count()
+    assert copied == raw.where(F.col("day").isNotNull()).count()
