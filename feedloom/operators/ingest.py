@@ -168,8 +168,3 @@ def raw_posts(
     if lang is not None:
         posts = filter_language(posts, lang)
     return distinct_lines(raw_rows(spread_lines(posts), None, keep))
-
-
-def raw_table_columns(df: DataFrame) -> DataFrame:
-    """Only the raw table's columns, in stored order."""
-    return df.select(*RAW_COLUMNS, "event_time", "day")

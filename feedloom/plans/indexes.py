@@ -14,7 +14,7 @@ from feedloom.functions.timefmt import week_start
 from feedloom.operators import index as ix
 from feedloom.operators.text import post_sentences
 from feedloom.plans import common
-from feedloom.plans.daily import run_daily_job
+from feedloom.plans.daily import backfill_days, run_daily_job
 from feedloom.plans.posts import batch_id_for
 from feedloom.session import fresh_dir
 from feedloom.sources.tables import (
@@ -90,8 +90,7 @@ def backfill_day_range(
     raw = _ingested_raw(spark, folder)
     db = _database(spark, "backfill")
     lo, hi = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
-    span = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
-    return run_daily_job(spark, raw, common.lexicon(spark, folder), db, days=span)
+    return backfill_days(spark, raw, common.lexicon(spark, folder), db, lo, hi)
 
 
 def publish_derived_day(spark: SparkSession, folder: str, day: str = "2024-03-15") -> DataFrame:

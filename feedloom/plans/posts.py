@@ -5,9 +5,7 @@ Each job takes the session and the folder holding the input tables.
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +14,6 @@ from pyspark.sql import types as T
 from feedloom.operators import ingest
 from feedloom.operators.terms import match_terms
 from feedloom.plans import common
-from feedloom.schemas import RAW_COLUMNS
 from feedloom.session import fresh_dir
 from feedloom.sources.tables import append_raw, read_raw
 
@@ -170,6 +167,3 @@ def archive_raw_day(spark: SparkSession, folder: str, destination: str | None =
     source_rows, copied_rows = archive_day(spark, raw, dest, day)
     return spark.createDataFrame([(day, source_rows, copied_rows)], schema)
 
-
-def expected_files(rows: int, rows_per_file: int) -> int:
-    return math.ceil(rows / rows_per_file)

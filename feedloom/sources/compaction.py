@@ -63,8 +63,3 @@ def compact_day(spark: SparkSession, table: str, day: dt.date, target_rows: int
     spark.sql(f"ALTER TABLE {table} PARTITION (day={day_lit}) SET LOCATION '{target}'")
     spark.catalog.refreshTable(table)
     return n
-
-
-def data_files(df: DataFrame) -> DataFrame:
-    """Distinct data files behind a DataFrame read from files."""
-    return df.select(F.col("_metadata.file_path").alias("file")).distinct()

@@ -35,13 +35,13 @@ def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.StringType())])
 
 
-def tsv_line(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One tab-separated text line per row: nulls empty, tabs and line feeds as spaces."""
+def tsv_line(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One tab-separated text line per row (``value``): nulls empty, tabs and line feeds as spaces."""
     fields = [
         F.coalesce(F.translate(F.col(c).cast("string"), "\t\n", "  "), F.lit(""))
         for c in columns
     ]
-    return df.select(F.concat_ws("\t", *fields).alias("value"))
+    return df.select(F.concat_ws("\t", *fields).alias("value"), *keep)
 
 
 def append_raw(
@@ -215,16 +215,7 @@ def export_tsv(df: DataFrame, root: str, columns: Sequence[str]) -> None:
 
     Rerunning a day replaces that day's folder only.
     """
-    lines = df.select(
-        F.concat_ws(
-            "\t",
-            *[
-                F.coalesce(F.translate(F.col(c).cast("string"), "\t\n", "  "), F.lit(""))
-                for c in columns
-            ],
-        ).alias("value"),
-        "day",
-    )
+    lines = tsv_line(df, columns, keep=("day",))
     (
         by_day(lines)
         .write.mode("overwrite")

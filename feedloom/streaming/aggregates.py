@@ -119,17 +119,3 @@ def start_dedup(lines: DataFrame, root: str, checkpoint: str, trigger=None) -> S
 
 
 FIRST_LINES = "post_key bigint, line_id bigint, received_at timestamp"
-
-
-def start_late_tolerant_append(df: DataFrame, root: str, checkpoint: str, source: str, trigger=None) -> StreamingQuery:
-    """Append every micro-batch's rows to a replay-safe log."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, root, batch_tag(source, batch_id))
-
-    return (
-        df.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )

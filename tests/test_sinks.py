@@ -112,3 +112,30 @@ def test_daily_job_with_backup(spark, scratch):
     assert names == {"post_sentences", "word_index", "pattern_index", "hashtag_index"}
     copied = spark.read.schema(schemas.POSTS_RAW).parquet(f"{scratch}/backup").count()
     assert copied == raw.where(F.col("day").isNotNull()).count()
+
+
+def test_staged_text_files_read_only_chosen_days(spark, scratch):
+    from feedloom.sources.staged import read_staged_text
+
+    # Made-up staged files under two day directories; only the first is requested.
+    for day, text in (("20120829", "first\tday"), ("20120830", "second")):
+        os.makedirs(f"{scratch}/staged/yymmdd={day}")
+        with open(f"{scratch}/staged/yymmdd={day}/0", "w") as fh:
+            fh.write("\t".join(["0" * 32, "ann", "", "1", "2", "171258", "", "", "3", text]) + "\r\n")
+    lines = read_staged_text(spark, f"{scratch}/staged", [dt.date(2012, 8, 29)])
+    rows = parse_staged_lines(lines).collect()
+    assert len(rows) == 1 and rows[0]["day"] == dt.date(2012, 8, 29)
+    assert rows[0]["text"] == "first\tday\r"
+
+
+def test_unpublished_tables_match_published_counts(spark, scratch):
+    from feedloom.plans.daily import build_daily_tables, run_daily_job
+
+    raw = raw_posts(frame(spark, GOLDEN))
+    lexicon = spark.createDataFrame([("big", "adj")], "lemma string, pos string")
+    tables = build_daily_tables(raw, lexicon)
+    db = create_database(spark, "test_unpublished_db", f"{scratch}/wh4")
+    counts = {(r["table_name"], r["day"]): r["rows"] for r in run_daily_job(spark, raw, lexicon, db).collect()}
+    for name, df in tables.items():
+        for r in df.groupBy("day").count().collect():
+            assert counts[(name, r["day"])] == r["count"]
