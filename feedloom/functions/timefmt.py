@@ -46,6 +46,19 @@ def utc_time_of_day(ts: Column) -> Column:
     return F.when(ts.isNotNull(), F.format_string("%02d%02d%02d", hh, mm, ss))
 
 
+def utc_hour_start(ts: Column) -> Column:
+    """The instant truncated to its UTC hour."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
+def utc_instant(text: str):
+    """A literal instant from 'YYYY-MM-DD HH:MM:SS' read as UTC, whatever the session zone."""
+    import datetime as dt
+
+    moment = dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+    return F.timestamp_seconds(F.lit(int(moment.timestamp())))
+
+
 def utc_midnight_after(day: Column) -> Column:
     """The instant at which a UTC day ends."""
     return F.timestamp_seconds((F.unix_date(day) + 1).cast("long") * SECONDS_PER_DAY)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedloom import schemas
 from feedloom.functions.text import split_tags_col
-from feedloom.functions.timefmt import week_start
+from feedloom.functions.timefmt import utc_instant, week_start
 from feedloom.operators import index as ix
 from feedloom.operators.text import post_sentences
 from feedloom.plans import common
@@ -180,7 +180,7 @@ def refresh_late_days(spark: SparkSession, folder: str, cutoff: str = "2024-03-2
     """
     from feedloom.plans.daily import refresh_days
 
-    limit = F.to_timestamp(F.lit(cutoff))
+    limit = utc_instant(cutoff)
     rows = common.raw(spark, folder)
     root = f"{fresh_dir(spark, 'raw')}/posts_raw"
     append_raw(rows.where(F.col("received_at") < limit), root, "before-cutoff")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.functions.text import split_tags_col
-from feedloom.functions.timefmt import parse_created_at
+from feedloom.functions.timefmt import parse_created_at, utc_hour_start
 from feedloom.operators.ingest import raw_rows
 from feedloom.operators.lines import posts_from_lines
 from feedloom.operators.reports import folded
@@ -44,7 +44,7 @@ def start_posts_per_hour(lines: DataFrame, root: str, checkpoint: str, trigger=N
     """Posts per UTC event hour and profile language, counting late posts too."""
     posts = _dated_posts(posts_from_lines(lines, keep=("line_id", "received_at")))
     counts = posts.groupBy(
-        F.date_trunc("hour", F.col("event_time")).alias("hour_start"),
+        utc_hour_start(F.col("event_time")).alias("hour_start"),
         F.col("user.lang").alias("lang"),
     ).agg(F.count(F.lit(1)).alias("posts"))
     return _start(counts, root, checkpoint, "hourly", trigger=trigger)

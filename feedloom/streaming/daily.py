@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedloom import schemas
 from feedloom.functions.text import clean_text_col, sentences_col, split_tags_col, trigrams_col, words_col
+from feedloom.functions.timefmt import utc_day
 from feedloom.operators.index import tag_parts_of_speech
 from feedloom.operators.ingest import raw_rows
 from feedloom.streaming.sinks import batch_tag, read_appended, write_batch
@@ -54,7 +55,7 @@ def start_daily_index(
         F.collect_set("post_id").alias("ids"), F.sum("retweets").alias("retweet_sum")
     )
     out = index.select(
-        F.to_date(F.col("w.start")).alias("day"),
+        utc_day(F.col("w.start")).alias("day"),
         *keys,
         F.size("ids").cast("long").alias("post_count"),
         F.array_join(F.array_sort("ids"), " ").alias("post_ids"),
