@@ -36,7 +36,7 @@ def _database(spark: SparkSession, name: str) -> str:
 def _publish(spark: SparkSession, df: DataFrame, table: str, name: str) -> DataFrame:
     db = _database(spark, name)
     fq = f"{db}.{table}"
-    publish_days(spark, df, fq, schemas.DERIVED_TABLES[table])
+    publish_days(spark, df, fq, schemas.DERIVED_TABLES[table], count=False)
     return spark.table(fq)
 
 

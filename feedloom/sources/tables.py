@@ -121,6 +121,7 @@ def publish_days(
     table: str,
     schema: T.StructType,
     days: Sequence[dt.date] | None = None,
+    count: bool = True,
 ) -> dict[dt.date, int]:
     """Publish the day partitions of ``df`` into a catalog table and return rows per day.
 
@@ -129,8 +130,9 @@ def publish_days(
     other days stay as they are.  Days listed in ``days`` are cleared first,
     so a listed day whose new result is empty ends with no rows.  The result
     is computed once; the returned counts (for the listed days, or for every
-    day of the table when ``days`` is None) are read back from the table.
-    Write errors propagate.
+    day of the table when ``days`` is None) are read back from the table,
+    unless ``count`` is False (then an empty dict is returned).  Write errors
+    propagate.
     """
     ensure_day_table(spark, table, schema)
     if days:
@@ -147,6 +149,8 @@ def publish_days(
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     spark.catalog.refreshTable(table)
+    if not count:
+        return {}
     return {r["day"]: r["rows"] for r in table_day_counts(spark, table, days).collect()}
 
 
