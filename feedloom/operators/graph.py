@@ -79,8 +79,9 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-9,
-    max_rounds: int = 300,
+    tol: float = 1e-10,
+    max_rounds: int = 400,
+    rounds_per_pass: int = 10,
 ) -> DataFrame:
     """(node, rank): the PageRank fixed point of a weighted directed graph.
 
@@ -88,12 +89,17 @@ def pagerank(
     ``damping`` of its rank along its out-edges in proportion to weight.
     Nodes without out-edges spread that share evenly over all nodes, and
     every node also receives ``(1 - damping) / N``.  Ranks sum to 1.
-    Rounds stop when the summed absolute change falls below ``tol``.  Each
-    round reads back two numbers (the change and the rank held by nodes
-    without out-edges); ranks themselves stay distributed.
+
+    The rounds iterate x = (1 - damping) / N + damping * P x, letting the
+    share of nodes without out-edges leak instead of spreading it; the
+    PageRank vector with the even spread is exactly this fixed point divided
+    by its sum.  Rounds therefore need no global sum, so ``rounds_per_pass``
+    of them run in one job; each pass is checkpointed and compared with the
+    previous one, and passes stop when the summed absolute change falls
+    below ``tol``.
     """
     spark = nodes.sparkSession
-    node_ids = _cut(nodes.select("node").distinct())
+    node_ids = _cut(nodes.select("node").distinct()).persist()
     n = node_ids.count()
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
@@ -101,34 +107,28 @@ def pagerank(
     links = _cut(
         edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))
     ).persist()
-    has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranks = _cut(
-        node_ids.join(has_out, "node", "left").select(
-            "node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
-        )
-    )
-    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / n
-    for round_no in range(1, max_rounds + 1):
-        received = links.join(ranks, links["src"] == ranks["node"]).groupBy(links["dst"].alias("node")).agg(
-            F.sum(F.col("rank") * F.col("share")).alias("inflow")
-        )
-        updated = ranks.join(received, "node", "left").select(
-            "node",
-            "has_out",
-            F.col("rank").alias("old"),
-            (
-                F.lit(base)
-                + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(dangling / n))
-            ).alias("rank"),
+    x = _cut(node_ids.select("node", F.lit(1.0 / n).alias("x")))
+    done = 0
+    while done < max_rounds:
+        current = x
+        for _ in range(rounds_per_pass):
+            inflow = links.join(current, links["src"] == current["node"]).groupBy(
+                links["dst"].alias("node")
+            ).agg(F.sum(F.col("x") * F.col("share")).alias("inflow"))
+            current = node_ids.join(inflow, "node", "left").select(
+                "node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("x")
+            )
+        done += rounds_per_pass
+        current = _cut(current)
+        delta = (
+            current.join(x.withColumnRenamed("x", "old"), "node")
+            .agg(F.sum(F.abs(F.col("x") - F.col("old"))))
+            .first()[0]
+            or 0.0
         )
-        updated = _advance(ranks, updated, round_no)
-        stats = updated.agg(
-            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-            F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling"),
-        ).first()
-        ranks = updated.drop("old")
-        dangling = stats["dangling"] or 0.0
-        if (stats["delta"] or 0.0) < tol:
+        x = current
+        if delta < tol:
             break
-    return ranks.select("node", "rank")
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))

@@ -47,3 +47,62 @@ def test_near_duplicates_group_edited_copies(spark):
     groups = {r["post_id"]: (r["group_id"], r["group_size"]) for r in near_duplicate_groups(
         spark.createDataFrame(rows, "post_id string, text string")).collect()}
     assert groups == {"p1": ("p1", 3), "p2": ("p1", 3), "p3": ("p1", 3)}
+
+
+def _power_iteration(names, edges, damping=0.85, rounds=1000):
+    index = {n: i for i, n in enumerate(names)}
+    n = len(names)
+    m = np.zeros((n, n))
+    for s, d, w in edges:
+        m[index[d], index[s]] += w
+    out = m.sum(axis=0)
+    r = np.full(n, 1.0 / n)
+    for _ in range(rounds):
+        dangling = r[out == 0].sum()
+        flow = m @ np.where(out > 0, r / np.where(out > 0, out, 1), 0)
+        r = (1 - damping) / n + damping * (flow + dangling / n)
+    return {name: r[i] for name, i in index.items()}
+
+
+def test_tag_graph_jobs_match_brute_force(spark, small_dir):
+    from feedloom.plans import analytics
+
+    nodes, weights = analytics._tag_graph(spark, small_dir)
+    names = sorted(r["node"] for r in nodes.collect())
+    pairs = [(r["a"], r["b"], r["weight"]) for r in weights.collect()]
+    expected = _power_iteration(names, pairs + [(b, a, w) for a, b, w in pairs])
+    got = {r["hashtag"]: r["rank"] for r in analytics.hashtag_rank(spark, small_dir).collect()}
+    assert set(got) == set(expected)
+    assert max(abs(got[k] - expected[k]) for k in got) < 1e-9
+    parent = {k: k for k in names}
+
+    def find(k):
+        while parent[k] != k:
+            parent[k] = parent[parent[k]]
+            k = parent[k]
+        return k
+
+    for a, b, _ in pairs:
+        ra, rb = find(a), find(b)
+        parent[max(ra, rb)] = min(ra, rb)
+    comps = {r["hashtag"]: (r["component"], r["size"]) for r in analytics.hashtag_components(spark, small_dir).collect()}
+    sizes = {}
+    for k in names:
+        sizes[find(k)] = sizes.get(find(k), 0) + 1
+    assert comps == {k: (find(k), sizes[find(k)]) for k in names}
+
+
+def test_mention_rank_matches_brute_force(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from feedloom.functions.text import mentions_col
+    from feedloom.plans import analytics, common
+
+    raw = common.raw(spark, small_dir).where(F.col("screen_name").isNotNull())
+    rows = raw.select("screen_name", mentions_col(F.col("text")).alias("m")).collect()
+    edges = {(r["screen_name"], m) for r in rows for m in r["m"] if m != r["screen_name"]}
+    names = sorted({r["screen_name"] for r in rows} | {d for _, d in edges})
+    expected = _power_iteration(names, [(s, d, 1.0) for s, d in edges])
+    got = {r["screen_name"]: r["rank"] for r in analytics.mention_rank(spark, small_dir).collect()}
+    assert set(got) == set(expected)
+    assert max(abs(got[k] - expected[k]) for k in got) < 1e-9
