@@ -43,3 +43,29 @@ def test_session_merge_rules():
     # A late post in the gap joins two sessions into one.
     starts, ends, counts = merge_sessions(starts + [60 * m], ends + [60 * m], counts + [1])
     assert (starts, ends, counts) == ([0], [90 * m], [4])
+
+
+def test_collector_publishes_finished_days(spark, small_dir, scratch):
+    from feedloom.plans.daily import run_daily_job
+    from feedloom.sources.tables import create_database
+    from feedloom.streaming.collector import read_build_log, start_collector
+
+    lines = common.feed_lines(spark, small_dir)
+    lexicon = common.lexicon(spark, small_dir)
+    lo, hi = lines.agg(F.min("received_at"), F.max("received_at")).first()
+    mid = lo + (hi - lo) / 2
+    landing = f"{scratch}/landing"
+    db = create_database(spark, "test_collector_db", f"{scratch}/wh")
+    for part in (F.col("received_at") < mid, F.col("received_at") >= mid):
+        lines.where(part).write.mode("append").parquet(landing)
+        run(start_collector(feed_lines_stream(spark, landing), f"{scratch}/raw", db, lexicon,
+                            f"{scratch}/log", f"{scratch}/ck"))
+    log = {(r["table_name"], r["day"]): r["rows"] for r in read_build_log(spark, f"{scratch}/log").collect()}
+    built_days = sorted({d for _, d in log})
+    assert built_days, "no finished day was built"
+    raw = read_raw(spark, f"{scratch}/raw")
+    last_day = raw.agg(F.max("day")).first()[0]
+    assert last_day not in built_days
+    db2 = create_database(spark, "test_collector_check_db", f"{scratch}/wh2")
+    expected = {(r["table_name"], r["day"]): r["rows"] for r in run_daily_job(spark, raw, lexicon, db2, days=built_days).collect()}
+    assert log == expected
