@@ -69,3 +69,19 @@ def test_collector_publishes_finished_days(spark, small_dir, scratch):
     db2 = create_database(spark, "test_collector_check_db", f"{scratch}/wh2")
     expected = {(r["table_name"], r["day"]): r["rows"] for r in run_daily_job(spark, raw, lexicon, db2, days=built_days).collect()}
     assert log == expected
+
+
+def test_late_rows_split_exactly(spark, small_dir, scratch):
+    from feedloom.streaming.ingest import start_ingest_with_side_output
+    from feedloom.streaming.sinks import read_appended
+    from feedloom.streaming.sources import feed_posts_stream
+
+    stream = feed_posts_stream(spark, small_dir, pattern="feed_posts.parquet")
+    run(start_ingest_with_side_output(stream, f"{scratch}/raw", f"{scratch}/late", f"{scratch}/ck", 6 * 3600))
+    kept = read_raw(spark, f"{scratch}/raw")
+    late = read_appended(spark, f"{scratch}/late", "post_id string, day date, event_time timestamp, "
+                         "received_at timestamp, delay_seconds bigint")
+    everything = raw_posts(common.feed_posts(spark, small_dir))
+    assert kept.count() + late.count() == everything.count()
+    assert late.where(F.col("delay_seconds") <= 6 * 3600).count() == 0
+    assert late.count() > 0
