@@ -113,7 +113,7 @@ def _in_runs(documents: DataFrame) -> DataFrame:
     wanted = RUNS * int(spark.conf.get("spark.sql.shuffle.partitions"))
     shares = [i / wanted for i in range(1, wanted)]
     cuts = documents.select(F.percentile_approx("key", shares, 10 * wanted)).first()[0] or []
-    splits = [-np.inf, *sorted({float(c) for c in cuts}), np.inf]
+    splits = [-np.inf, *sorted({float(c) for c in cuts} or {0.0}), np.inf]
     by_run = Bucketizer(splits=splits, inputCol="place", outputCol="run", handleInvalid="keep")
     placed = by_run.transform(documents.withColumn("place", F.col("key").cast("double"))).withColumn("run", F.col("run").cast("int"))
     # One row for each run, whose number the cut points bound.

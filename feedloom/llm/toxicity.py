@@ -189,7 +189,7 @@ def train(samples: list[tuple[str, int]], epochs: int = 6, seed: int = 5) -> dic
     hold them, so that the first windows chosen are already telling ones.
     """
     rng = np.random.default_rng(seed)
-    samples = sorted(samples)
+    samples = sorted(samples) or [("", 0)]
     label = np.array([y for _, y in samples], np.float32)
     numbers = Words()
     ids = [list(map(numbers.__getitem__, t.split())) for t, _ in samples]
@@ -230,7 +230,7 @@ def train(samples: list[tuple[str, int]], epochs: int = 6, seed: int = 5) -> dic
         first = np.flatnonzero(np.r_[True, text[order][1:] != text[order][:-1]])
         chosen = order[first]
         chosen = np.r_[chosen, rng.choice(np.flatnonzero(label[text] == 0), min(len(chosen), 1000))] if (label == 0).any() else chosen
-        for at in np.array_split(rng.permutation(chosen), max(1, len(chosen) // 128)):
+        for at in np.array_split(rng.permutation(chosen), max(1, len(chosen) // 128, min(12, len(chosen) // 8))):
             grads = _learn(net, places[:, at], inputs, label[text[at]])
             step += 1
             for k, g in grads.items():
@@ -247,7 +247,7 @@ def fit(labelled: DataFrame, spread: Column, text: str = "text", toxic: str = "t
     """
     rows = labelled.select(F.col(text).alias("t"), F.col(toxic).cast("int").alias("y"), spread.alias("s")).where("t is not null")
     samples = [(r.t, r.y) for y in (0, 1) for r in rows.where(F.col("y") == y).orderBy("s").limit(TRAINING_TEXTS).collect()]
-    return train(samples or [("", 0)])
+    return train(samples)
 
 
 def score_toxicity(documents: DataFrame, net: dict, text: str = "text") -> DataFrame:

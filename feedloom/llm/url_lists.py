@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 def normal_url(url: Column) -> Column:
     """Host and path in lower case: no scheme, user, port, query, fragment or closing slash."""
-    bare = F.regexp_replace(F.lower(F.trim(url)), r"^[a-z][a-z0-9+.-]*://", "")
+    bare = F.regexp_replace(F.lower(F.trim(url)), r"^([a-z][a-z0-9+.-]*:)?//", "")
     bare = F.regexp_replace(F.regexp_replace(bare, r"[?#].*$", ""), r"^[^/@]*@", "")
     return F.regexp_replace(F.regexp_replace(bare, r"^([^/:]*):\d*", "$1"), r"[./]+$", "")
 
