@@ -1,8 +1,8 @@
 """Graph algorithms on DataFrames: connected components and PageRank.
 
-Both iterate joins and aggregations over an edge table.  Lineage is cut with
-``checkpoint()`` into the shared checkpoint folder every few rounds, so a
-lost executor recomputes at most those rounds, and the plan stays small.
+Both iterate joins and aggregations over an edge table until nothing changes.
+Lineage is cut with ``checkpoint()`` into the shared checkpoint folder, so a
+lost executor recomputes little, and plans stay small.
 """
 
 from __future__ import annotations
@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from feedloom.session import shared_dir
 
-CHECKPOINT_EVERY = 5
-
 
 def _cut(df: DataFrame) -> DataFrame:
     shared_dir(df.sparkSession)
@@ -31,48 +29,31 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def _advance(previous: DataFrame | None, current: DataFrame, round_no: int) -> DataFrame:
-    """Keep ``current`` cached, checkpoint it every few rounds, and release ``previous``."""
-    current = current.persist()
-    if round_no % CHECKPOINT_EVERY == 0:
-        current = _cut(current)
-    if previous is not None:
-        previous.unpersist()
-    return current
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): the smallest node reachable from each node.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst``.
     Each round a node takes the smallest label among itself and its
-    neighbours, then jumps to its label's own label, which halves long
-    chains; rounds stop when no label changes.
+    neighbours, then that label's own label, which halves long chains; rounds
+    go on until no label changes.  Every round's labels are checkpointed, so
+    plans stay small and a lost executor costs one round.
     """
-    adj = _cut(undirected(edges)).persist()
+    adj = _cut(undirected(edges))
     labels = _cut(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for round_no in range(1, max_rounds + 1):
-        offered = adj.join(labels, adj["src"] == labels["node"]).select(
-            adj["dst"].alias("node"), labels["label"].alias("offer")
+    while True:
+        offered = adj.join(labels, adj["src"] == labels["node"]).groupBy(adj["dst"].alias("node")).agg(F.min("label").alias("offer"))
+        parents = labels.select(F.col("node").alias("parent"), F.col("label").alias("above"))
+        moved = (
+            labels.withColumnRenamed("label", "old")
+            .join(offered, "node", "left")
+            .withColumn("parent", F.least("old", "offer"))
+            .join(parents, "parent", "left")
+            .select("node", "old", F.least("parent", "above").alias("label"))
         )
-        best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        step = labels.join(best, "node", "left").select(
-            "node",
-            F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-        )
-        parents = step.select(F.col("node").alias("p"), F.col("label").alias("plabel"))
-        jumped = step.join(parents, step["label"] == parents["p"], "left").select(
-            "node",
-            "old",
-            F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label"),
-        )
-        jumped = _advance(labels, jumped, round_no)
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.drop("old")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+        moved = _cut(moved)
+        labels = moved.select("node", "label")
+        if moved.where("label != old").isEmpty():
+            return labels.withColumnRenamed("label", "component")
 
 
 def pagerank(
@@ -80,7 +61,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_rounds: int = 400,
     rounds_per_pass: int = 10,
 ) -> DataFrame:
     """(node, rank): the PageRank fixed point of a weighted directed graph.
@@ -99,18 +79,17 @@ def pagerank(
     below ``tol``.
     """
     spark = nodes.sparkSession
-    node_ids = _cut(nodes.select("node").distinct()).persist()
+    node_ids = _cut(nodes.select("node").distinct())
     n = node_ids.count()
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     links = _cut(
         edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))
-    ).persist()
+    )
     base = (1.0 - damping) / n
     x = _cut(node_ids.select("node", F.lit(1.0 / n).alias("x")))
-    done = 0
-    while done < max_rounds:
+    while True:
         current = x
         for _ in range(rounds_per_pass):
             inflow = links.join(current, links["src"] == current["node"]).groupBy(
@@ -119,7 +98,6 @@ def pagerank(
             current = node_ids.join(inflow, "node", "left").select(
                 "node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("x")
             )
-        done += rounds_per_pass
         current = _cut(current)
         delta = (
             current.join(x.withColumnRenamed("x", "old"), "node")
