@@ -150,7 +150,7 @@ def _learn(net: dict, words: np.ndarray, inputs: tuple, target: np.ndarray) -> d
     ends = np.r_[starts[1:], len(trigrams)]
     parts = [trigrams[starts[w] : ends[w]] for w in real]
     sizes = np.array([len(p) for p in parts], np.int64)
-    rows = np.concatenate(parts)
+    rows = np.concatenate([*parts, trigrams[:0]])
     owner = np.repeat(np.arange(len(real)), sizes)
     vectors = np.zeros((len(used), SIZE), np.float32)
     vectors[: len(real)] = net["word"][own[real]] + np.add.reduceat(net["trigram"][rows], np.cumsum(sizes) - sizes, axis=0) / sizes[:, None]
