@@ -16,13 +16,8 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.text import split_tags_col, words_col
 from feedloom.functions.text import trigrams_col
-from feedloom.operators.joins import fits_rows
 from feedloom.schemas import PARTS_OF_SPEECH
 
-# The lexicon is a fixed dictionary; above this many lemmas it is joined
-# with a shuffle instead of being broadcast.
-LEXICON_BROADCAST_ROWS = 2_000_000
-
 
 def inverted_index(
     df: DataFrame,
@@ -61,10 +56,6 @@ def tag_parts_of_speech(df: DataFrame, lexicon: DataFrame, column: str = "word")
     aggregating, so each distinct word is looked up once.
     """
     flags = lexicon_flags(lexicon)
-    # The grouped flags have no more rows than the lexicon, so bounding the
-    # lexicon bounds what is broadcast.
-    if fits_rows(lexicon, LEXICON_BROADCAST_ROWS):
-        flags = F.broadcast(flags)
     joined = df.join(flags, df[column] == flags["word"], "left")
     cols = [df[c] for c in df.columns]
     return joined.select(

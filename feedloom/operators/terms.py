@@ -1,22 +1,13 @@
 """Tracked-term matching: case-insensitive substring search of post text.
 
-Terms are a small dimension table.  Up to ``INLINE_TERMS`` active terms are
-compiled into one JVM expression (a ``contains`` test per term), which needs
-neither a join nor Python.  Larger term sets are matched with an
-Aho-Corasick automaton built once per Arrow batch in ``mapInPandas``.
+Terms are a small dimension table.  They become one constant array that a
+single expression searches for, which needs neither a join nor Python.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from feedloom.operators.joins import fits_rows
-from feedloom.session import ship_package
-
-INLINE_TERMS = 512
-MAX_TERMS = 1_000_000
 
 
 def active_terms(terms: DataFrame) -> DataFrame:
@@ -29,49 +20,16 @@ def active_terms(terms: DataFrame) -> DataFrame:
     )
 
 
-def _inline_matches(text: Column, needles: list[tuple[int, str]]) -> Column:
-    lowered = F.lower(text)
-    hits = [F.when(F.contains(lowered, F.lit(n)), F.lit(i).cast("long")) for i, n in needles]
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*hits))))
-
-
-def _automaton_matches(df: DataFrame, text: str, needles: list[tuple[int, str]], output: str) -> DataFrame:
-    spark: SparkSession = df.sparkSession
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(needles)
-    schema = T.StructType([*df.schema.fields, T.StructField(output, T.ArrayType(T.LongType()))])
-
-    def run(batches):
-        import ahocorasick
-
-        automaton = ahocorasick.Automaton()
-        for term_id, needle in shared.value:
-            ids = automaton.get(needle, []) if needle in automaton else []
-            automaton.add_word(needle, ids + [term_id])
-        automaton.make_automaton()
-        for pdf in batches:
-            found = []
-            for value in pdf[text]:
-                if value is None:
-                    found.append([])
-                    continue
-                ids = set()
-                for _, hit in automaton.iter(value.lower()):
-                    ids.update(hit)
-                found.append(sorted(ids))
-            yield pdf.assign(**{output: found})
-
-    return df.mapInPandas(run, schema)
-
-
 def match_terms(df: DataFrame, terms: DataFrame, text: str = "text", output: str = "term_ids") -> DataFrame:
     """Add ``output``: ascending ids of the active terms that ``text`` contains, ignoring case."""
-    needles_df = active_terms(terms)
-    if not fits_rows(needles_df, MAX_TERMS):
-        raise ValueError(f"more than {MAX_TERMS} active tracked terms")
-    needles = [(r["term_id"], r["needle"]) for r in needles_df.collect()]
+    needles = active_terms(terms).collect()
     if not needles:
         return df.withColumn(output, F.array().cast("array<bigint>"))
-    if len(needles) <= INLINE_TERMS:
-        return df.withColumn(output, _inline_matches(F.col(text), needles))
-    return _automaton_matches(df, text, needles, output)
+    listed = F.array(*[F.struct(F.lit(r["term_id"]).cast("long").alias("id"), F.lit(r["needle"]).alias("needle")) for r in needles])
+
+    def ids_in(lowered: Column) -> Column:
+        return F.transform(F.filter(listed, lambda t: F.contains(lowered, t["needle"])), lambda t: t["id"])
+
+    # As a lambda variable the text is lower-cased once, not once for each term.
+    found = F.flatten(F.transform(F.array(F.lower(F.coalesce(F.col(text), F.lit("")))), ids_in))
+    return df.withColumn(output, F.array_sort(F.array_distinct(found)))

@@ -90,14 +90,13 @@ def hashtag_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def mention_rank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of accounts in the directed who-mentions-whom graph."""
-    raw = common.raw(spark, folder).where(F.col("screen_name").isNotNull())
+    raw = common.raw(spark, folder)
     mentions = raw.select(
         F.col("screen_name").alias("src"), F.explode(F.array_distinct(mentions_col(F.col("text")))).alias("dst")
     )
     edges = mentions.where(F.col("src") != F.col("dst")).distinct().withColumn("weight", F.lit(1.0))
-    nodes = raw.select(F.col("screen_name").alias("node")).unionByName(
-        mentions.select(F.col("dst").alias("node"))
-    ).distinct()
+    authors = raw.select(F.col("screen_name").alias("node")).dropna()
+    nodes = authors.unionByName(mentions.select(F.col("dst").alias("node"))).distinct()
     ranks = graph.pagerank(nodes, edges)
     return ranks.select(F.col("node").alias("screen_name"), "rank")
 

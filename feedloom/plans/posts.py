@@ -135,7 +135,7 @@ def write_raw_bounded_files(
     rows = ingest.raw_posts(common.feed_posts(spark, folder))
     append_raw(rows, root, batch_id_for(f"{folder}/feed_posts"), rows_per_file=rows_per_file, fmt=fmt)
     if fmt == "text":
-        stored = spark.read.text(root).select("day", F.col("_metadata.file_path").alias("file"))
+        stored = spark.read.option("lineSep", "\n").text(root).select("day", F.col("_metadata.file_path").alias("file"))
     else:
         stored = read_raw(spark, root).select("day", F.col("_metadata.file_path").alias("file"))
     return stored.groupBy("day").agg(

@@ -268,5 +268,5 @@ def tracked_term_hits_daily(spark: SparkSession, folder: str) -> DataFrame:
     hits = matched.groupBy("day", "term_id").agg(
         F.count(F.lit(1)).alias("posts"), F.count_distinct("screen_name").alias("accounts")
     )
-    names = F.broadcast(active_terms(terms).select("term_id").join(terms.select("term_id", "term"), "term_id"))
+    names = active_terms(terms).select("term_id").join(terms.select("term_id", "term"), "term_id")
     return hits.join(names, "term_id").select("day", "term_id", "term", "posts", "accounts")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,27 +127,31 @@ def publish_days(
 
     Each day present in ``df`` replaces that day's partition (dynamic
     partition overwrite) and is registered in the catalog by the insert;
-    other days stay as they are.  Days listed in ``days`` are cleared first,
-    so a listed day whose new result is empty ends with no rows.  The result
+    other days stay as they are.  Days listed in ``days`` without new rows are
+    cleared after the write, so a failed write leaves every day readable as it
+    was.  The result
     is computed once; the returned counts (for the listed days, or for every
     day of the table when ``days`` is None) are read back from the table,
     unless ``count`` is False (then an empty dict is returned).  Write errors
     propagate.
     """
     ensure_day_table(spark, table, schema)
-    if days:
-        present = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
-        stale = [d for d in days if f"day={d.isoformat()}" in present]
-        if stale:
-            specs = ", ".join(f"PARTITION (day={_day_literal(d)})" for d in stale)
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
-    ordered = by_day(df.select(*[f.name for f in schema.fields if f.name != "day"], "day"))
+    written = Observation()
+    observed = df.observe(written, F.collect_set(F.col("day").cast("string")).alias("days")) if days else df
+    ordered = by_day(observed.select(*[f.name for f in schema.fields if f.name != "day"], "day"))
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         ordered.write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    if days:
+        present = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        new = set(written.get["days"] or [])
+        stale = [d for d in days if d.isoformat() not in new and f"day={d.isoformat()}" in present]
+        if stale:
+            specs = ", ".join(f"PARTITION (day={_day_literal(d)})" for d in stale)
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
     spark.catalog.refreshTable(table)
     if not count:
         return {}
@@ -232,4 +236,4 @@ def export_tsv(df: DataFrame, root: str, columns: Sequence[str]) -> None:
 def read_tsv_export(spark: SparkSession, root: str) -> DataFrame:
     """Read exported lines back with the day of their folder."""
     schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("day", T.DateType())])
-    return spark.read.schema(schema).text(root).select("day", F.col("value").alias("line"))
+    return spark.read.schema(schema).option("lineSep", "\n").text(root).select("day", F.col("value").alias("line"))

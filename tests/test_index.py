@@ -74,8 +74,9 @@ def test_parts_of_speech_join_is_broadcast(spark):
     words = spark.createDataFrame([("big",), ("cat",)], "word string")
     lexicon = spark.createDataFrame([("big", "adj")], "lemma string, pos string")
     tagged = ix.tag_parts_of_speech(words, lexicon)
-    assert "Broadcast" in tagged._jdf.queryExecution().executedPlan().toString()
     assert {r["word"]: r["adj"] for r in tagged.collect()} == {"big": True, "cat": False}
+    # Adaptive execution chooses the join from measured sizes, so the plan that ran tells.
+    assert "BroadcastHashJoin" in tagged._jdf.queryExecution().executedPlan().toString()
 
 
 def test_many_days_equal_union_of_single_days(spark):

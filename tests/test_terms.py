@@ -4,7 +4,7 @@ from feedloom.operators import terms as tm
 from feedloom import schemas
 
 
-def test_automaton_matches_inline_expression(spark, monkeypatch):
+def test_many_terms_match_ignoring_case(spark):
     added = dt.datetime(2024, 2, 1)
     # Made-up terms: generated words plus awkward ones (case, outer spaces, a dot, empty, inactive).
     rows = [(i, f"w{i:03d}x", added, True) for i in range(600)]
@@ -15,8 +15,5 @@ def test_automaton_matches_inline_expression(spark, monkeypatch):
         [(1, "about BIG data and w001x."), (2, "nothing here"), (3, "#tag w599xw598x"), (4, None)],
         "line_id bigint, text string",
     )
-    automaton = {r["line_id"]: r["term_ids"] for r in tm.match_terms(posts, terms_df).collect()}
-    monkeypatch.setattr(tm, "INLINE_TERMS", 10_000)
     inline = {r["line_id"]: r["term_ids"] for r in tm.match_terms(posts, terms_df).collect()}
-    assert automaton == inline
-    assert inline[1] == [1, 1000, 1001] and inline[2] == [] and inline[3] == [598, 599, 1003]
+    assert inline[1] == [1, 1000, 1001] and inline[2] == [] and inline[3] == [598, 599, 1003] and inline[4] == []
