@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.texts import map_texts
+from feedloom.llm.texts import bounded_sample, map_texts
 
 WINDOW = 256  # bytes
 WIDTHS = (2, 4)  # filter widths, a multiple of two so that byte pairs can be looked up
@@ -147,7 +147,7 @@ def fit(labelled: DataFrame, spread: Column, text: str = "text", lang: str = "la
     group of copies does not fill the sample.
     """
     usable = labelled.where(F.col(text).rlike(r"\p{L}") & F.col(lang).isNotNull())
-    rows = usable.select(F.col(text).alias("t"), F.col(lang).alias("l"), spread.alias("s")).orderBy("s").limit(TRAINING_TEXTS)
+    rows = bounded_sample(usable, spread, TRAINING_TEXTS).select(F.col(text).alias("t"), F.col(lang).alias("l"))
     return train([(r.t, r.l) for r in rows.collect()])
 
 

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,12 @@ def slices(column: pa.Array, limit: int = BLOCK_CHARS) -> Iterator[tuple[int, in
         yield first, len(lengths)
 
 
+def bounded_sample(df: DataFrame, spread: Column, rows: int) -> DataFrame:
+    """The ``rows`` rows of ``df`` with the smallest ``spread``, a hash; only hashes travel to find the bound."""
+    smallest = df.select(spread.alias("s")).dropna().orderBy("s").limit(rows).agg(F.max("s")).first()[0]
+    return df.where(spread <= F.lit(smallest))
+
+
 def map_texts(
     df: DataFrame,
     text: str,

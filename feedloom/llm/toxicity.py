@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.texts import map_texts
+from feedloom.llm.texts import bounded_sample, map_texts
 
 WINDOW, STEP = 32, 24  # words in a window, and between the starts of two
 WORD_ROWS, TRIGRAM_ROWS = 1 << 16, 1 << 14  # hashed vectors
@@ -245,8 +245,9 @@ def fit(labelled: DataFrame, spread: Column, text: str = "text", toxic: str = "t
 
     ``spread`` should be a hash that differs between copies.
     """
-    rows = labelled.select(F.col(text).alias("t"), F.col(toxic).cast("int").alias("y"), spread.alias("s")).where("t is not null")
-    samples = [(r.t, r.y) for y in (0, 1) for r in rows.where(F.col("y") == y).orderBy("s").limit(TRAINING_TEXTS).collect()]
+    usable, label = labelled.where(F.col(text).isNotNull()), F.col(toxic).cast("int")
+    chosen = [bounded_sample(usable.where(label == y), spread, TRAINING_TEXTS).select(F.col(text).alias("t"), label.alias("y")) for y in (0, 1)]
+    samples = [(r.t, r.y) for rows in chosen for r in rows.collect()]
     return train(samples)
 
 
