@@ -20,6 +20,8 @@ CLEAN_STEPS: tuple[tuple[str, str, str], ...] = (
     ("symbols", r"[^A-Za-z0-9 .]", ""),
     ("spaces", r" +", " "),
 )
+# The symbols step for text in any script: keeps the letters, marks and digits of all of them.
+ANY_SCRIPT_SYMBOLS = r"[^\p{L}\p{M}\p{N} .]"
 STEP_NAMES: tuple[str, ...] = tuple(name for name, _, _ in CLEAN_STEPS)
 
 # A standalone upper-case retweet marker: RT or RT: at the start or after a
@@ -39,11 +41,12 @@ def line_feeds_to_spaces(c: Column) -> Column:
     return F.translate(c, "\n", " ")
 
 
-def clean_text_col(c: Column, steps: Sequence[str] | None = None) -> Column:
+def clean_text_col(c: Column, steps: Sequence[str] | None = None, any_script: bool = False) -> Column:
     """Apply the chosen cleaning steps in their fixed order.
 
     Line feeds become spaces first.  The last step also trims the result,
-    and an empty result becomes null.
+    and an empty result becomes null.  The symbols step keeps ASCII letters
+    and digits only, unless ``any_script`` is set.
     """
     chosen = set(STEP_NAMES if steps is None else steps)
     unknown = chosen - set(STEP_NAMES)
@@ -51,6 +54,8 @@ def clean_text_col(c: Column, steps: Sequence[str] | None = None) -> Column:
         raise ValueError(f"unknown cleaning steps: {sorted(unknown)}")
     out = line_feeds_to_spaces(c)
     for name, pattern, replacement in CLEAN_STEPS:
+        if name == "symbols" and any_script:
+            pattern = ANY_SCRIPT_SYMBOLS
         if name in chosen:
             out = F.regexp_replace(out, pattern, replacement)
     if "spaces" in chosen:

@@ -48,18 +48,6 @@ def filter_language(df: DataFrame, lang: str = "en", column: str = "user.lang")
     return df.where(F.col(column) == F.lit(lang))
 
 
-def filter_keywords(df: DataFrame, terms: list[str], column: str = "text") -> DataFrame:
-    """Keep rows whose text contains any of ``terms``, ignoring case."""
-    wanted = [t.strip().lower() for t in terms if t and t.strip()]
-    if not wanted:
-        return df.limit(0)
-    lowered = F.lower(F.col(column))
-    cond = F.lit(False)
-    for term in wanted:
-        cond = cond | F.contains(lowered, F.lit(term))
-    return df.where(cond)
-
-
 def joined_hashtags(entities_hashtags: Column) -> Column:
     """Entity texts in order up to the first null text, joined by one space; null if none."""
     texts = F.transform(entities_hashtags, lambda h: h["text"])

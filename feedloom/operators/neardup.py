@@ -1,35 +1,39 @@
-"""Near-duplicate posts by MinHash locality-sensitive hashing.
-
-Each distinct cleaned text gets a MinHash signature over its word
-three-shingles.  Shingles are hashed with Spark's xxhash64; the signature
-(the minimum of each of several universal hash functions over a text's
-shingles) is a vectorised NumPy kernel in a pandas UDF, fed by Arrow
-batches.  The signature is cut
-into bands; texts sharing a band value are candidates.  Instead of pairing
-the members of a band bucket, every member is linked to the bucket's
-smallest text, so the edges grow linearly with the posts even when one
-template fills a third of the feed.  Connected components of those links are
-the near-duplicate groups.
+"""Near-duplicate posts: MinHash bands propose pairs, shared word runs decide.
+
+Each distinct cleaned text is the set of its runs of five words.  A MinHash
+signature of the set is cut into bands, and texts that share a band meet in
+one group.  There they are compared by the share of runs they have in common
+(Jaccard), and only links between similar texts leave the group: one for each
+text reached, so links grow linearly even when one template fills a third of
+the feed.  Connected components of the links are the near-duplicate groups.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.text import clean_text_col, words_col
-from feedloom.operators.graph import _cut, connected_components
+from feedloom.functions.text import words_col
+from feedloom.operators.graph import checkpointed, connected_components
+from feedloom.operators.text import clean_text
 from feedloom.session import ship_package
 
-BANDS = 16
+SHINGLE = 5  # words in a run
+SIMILARITY = 0.8  # share of runs that near duplicates have in common
+
+# Texts of that similarity miss each other in all bands about once in 300,000 pairs.
+BANDS = 24
 ROWS_PER_BAND = 4
-SHINGLE = 3
 
 
 def shingles(words):
-    """Hashes of the overlapping word runs of length SHINGLE (the whole text if shorter)."""
+    """Hashes of the distinct runs of SHINGLE words (the whole text if shorter)."""
     n = F.size(words)
     runs = F.when(
         n >= SHINGLE,
@@ -57,8 +61,7 @@ def band_keys(shingle_hashes, bands: int = BANDS, rows: int = ROWS_PER_BAND):
 
     The signature takes, for each of ``bands * rows`` universal hash
     functions, the minimum over the text's shingles; each band's ``rows``
-    values are then folded into one 64-bit key (with the band number, so
-    equal values in different bands never collide).
+    values are then folded into one 64-bit key that starts from the band number.
     """
     a, b = _coefficients(bands * rows)
     band_ids = np.arange(bands, dtype=np.int64)
@@ -78,34 +81,70 @@ def band_keys(shingle_hashes, bands: int = BANDS, rows: int = ROWS_PER_BAND):
     return minhash_bands(shingle_hashes)
 
 
+def similar_links(texts: list[tuple[str, frozenset]]) -> list[tuple[str, str]]:
+    """Links that connect all (key, shingles) of a group that similar texts connect: one for each text reached."""
+    links = []
+    while texts:
+        reached, texts = texts[:1], texts[1:]
+        while reached and texts:
+            key, own = reached.pop()
+            near, far = [], []
+            for other in texts:
+                shared = len(own & other[1])
+                alike = shared >= SIMILARITY * (len(own) + len(other[1]) - shared)
+                (near if alike else far).append(other)
+            links += [(key, other) for other, _ in near]
+            reached += near
+            texts = far
+    return links
+
+
+def _links_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links within each group of (band_key, text_key, shingles) rows sorted by band_key."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+    links: list[tuple[str, str]] = []
+
+    def batch() -> pa.RecordBatch:
+        src, dst = zip(*links, strict=True) if links else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(src, pa.string()), pa.array(dst, pa.string())], names=["src", "dst"])
+
+    for _, group in groupby(rows, key=lambda row: row[0]):
+        links += similar_links([(key, frozenset(own)) for _, key, own in group])
+        if len(links) > 10_000:
+            yield batch()
+            links.clear()
+    yield batch()
+
+
 def near_duplicate_groups(posts: DataFrame, text: str = "text", key: str = "post_id") -> DataFrame:
     """(key, group_id, group_size) for posts whose cleaned wording is nearly the same.
 
-    Posts with equal cleaned text are always grouped; group_id is the
-    smallest key of the group.  Posts without a near duplicate give no row.
+    Posts with equal cleaned text are always grouped; others are linked when
+    they share at least SIMILARITY of their word runs.  group_id is the
+    smallest key of the group.  ``key`` is a string.  Posts without a near
+    duplicate give no row.
     """
     ship_package(posts.sparkSession)
-    cleaned = posts.select(key, F.lower(clean_text_col(F.col(text))).alias("clean")).where(
-        F.col("clean").isNotNull()
-    )
+    cleaned = clean_text(posts.select(F.col(key).alias("key"), F.col(text).alias("text")), output="clean")
     # Cleaned once and written to the shared folder: it feeds both the
     # signatures and the final grouping.
-    cleaned = _cut(cleaned)
-    texts = cleaned.groupBy("clean").agg(F.min(key).alias("text_key"))
-    keyed = cleaned.join(texts, "clean")
-    words = words_col(F.regexp_replace("clean", r"\.", " "))
-    bands = _cut(
-        texts.select("text_key", F.posexplode(band_keys(shingles(words))).alias("band", "band_hash"))
-    )
-    heads = bands.groupBy("band", "band_hash").agg(F.min("text_key").alias("head"))
-    links = bands.join(heads, ["band", "band_hash"]).where(F.col("text_key") != F.col("head")).select(
-        F.col("text_key").alias("src"), F.col("head").alias("dst")
-    )
+    cleaned = checkpointed(cleaned.select("key", F.lower("clean").alias("clean")))
+    texts = cleaned.groupBy("clean").agg(F.min("key").alias("text_key"))
+    runs = shingles(words_col(F.regexp_replace("clean", r"\.", " ")))
+    texts = checkpointed(texts.select("clean", "text_key", runs.alias("shingles")))
+    bands = checkpointed(texts.select("text_key", F.explode(band_keys(F.col("shingles"))).alias("band_key")))
+    # Most texts share no band, so their shingles need not travel.
+    shared = bands.groupBy("band_key").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    meeting = bands.join(shared, "band_key").join(texts, "text_key").select("band_key", "text_key", "shingles")
+    in_order = meeting.repartition("band_key").sortWithinPartitions("band_key")
+    links = checkpointed(in_order.mapInArrow(_links_in_order, "src string, dst string").distinct())
     nodes = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node")))
-    comps = connected_components(nodes, links)
-    text_group = comps.select(F.col("node").alias("text_key"), F.col("component").alias("text_group"))
-    grouped = keyed.join(text_group, "text_key", "left").select(
-        key, F.coalesce(F.col("text_group"), F.col("text_key")).alias("group_key")
-    ).distinct()
-    sizes = grouped.groupBy("group_key").agg(F.count(F.lit(1)).alias("group_size"), F.min(key).alias("group_id"))
-    return grouped.join(sizes, "group_key").where(F.col("group_size") >= 2).select(key, "group_id", "group_size")
+    parts = connected_components(nodes, links).withColumnsRenamed({"node": "text_key", "component": "group_key"})
+    grouped = (
+        cleaned.join(texts.select("clean", "text_key"), "clean")
+        .join(parts, "text_key", "left")
+        .select("key", F.coalesce("group_key", "text_key").alias("group_key"))
+        .distinct()
+    )
+    sizes = grouped.groupBy("group_key").agg(F.count(F.lit(1)).alias("group_size"), F.min("key").alias("group_id"))
+    return grouped.join(sizes.where("group_size > 1"), "group_key").select(F.col("key").alias(key), "group_id", "group_size")

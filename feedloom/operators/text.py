@@ -29,12 +29,14 @@ def clean_text(
 ) -> DataFrame:
     """Add ``output``: ``column`` put through the ordered cleaning steps.
 
-    With ``drop_empty`` rows whose cleaned text is empty are removed.  Leave it
-    off when sentences follow: exploding drops those rows anyway, and an
-    explicit filter would evaluate the regex chain twice.
+    With ``drop_empty`` rows whose cleaned text is empty are removed.
     """
-    out = df.withColumn(output, clean_text_col(F.col(column), steps))
-    return out.where(F.col(output).isNotNull()) if drop_empty else out
+    cleaned = clean_text_col(F.col(column), steps)
+    if not drop_empty:
+        return df.withColumn(output, cleaned)
+    # A null filter would run the regex chain again; an empty array gives no row.
+    kept = [F.col(f"`{c}`") for c in df.columns if c != output]
+    return df.select(*kept, F.explode(F.array_compact(F.array(cleaned))).alias(output))
 
 
 def split_sentences(df: DataFrame, column: str = "clean_text") -> DataFrame:
@@ -69,16 +71,17 @@ def explode_hashtags(df: DataFrame, column: str = "hashtags") -> DataFrame:
     ).withColumn("tag_no", (F.col("tag_no") + 1).cast("int"))
 
 
-def post_sentences(raw: DataFrame) -> DataFrame:
+def post_sentences(raw: DataFrame, any_script: bool = False) -> DataFrame:
     """The sentence table: one row per sentence of each raw post with a day.
 
     Hashtags are lower-cased; repeated raw rows repeat their sentences.
+    ``any_script`` keeps the letters of every script, not of English alone.
     """
     dated = raw.where(F.col("day").isNotNull())
     return dated.select(
         "day",
         "post_id",
-        F.explode(sentences_col(clean_text_col(F.col("text")))).alias("sentence"),
+        F.explode(sentences_col(clean_text_col(F.col("text"), any_script=any_script))).alias("sentence"),
         F.lower(F.col("hashtags")).alias("hashtags"),
         "retweets",
     )

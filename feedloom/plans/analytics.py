@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.text import mentions_col, split_tags_col
 from feedloom.operators import approx, graph, profiles
 from feedloom.operators import index as ix
-from feedloom.operators.ingest import distinct_lines, flatten_posts, spread_lines, with_event_time
+from feedloom.operators.ingest import distinct_lines, spread_lines, with_event_time
 from feedloom.operators.models import (
     fit_language_model,
     fit_popularity_model,
@@ -103,12 +103,10 @@ def mention_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def account_profile_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert posts into a profile table in two arrival batches, re-applying the first."""
-    landed = spread_lines(common.feed_posts(spark, folder).where(F.col("text").isNotNull()))
-    posts = flatten_posts(landed).where(F.col("screen_name").isNotNull())
-    posts = distinct_lines(with_event_time(posts)).where(F.col("event_time").isNotNull())
-    posts = posts.select(
-        "screen_name", "line_id", "received_at", "event_time", "lang", "time_zone", "followers_count", "friends_count"
-    )
+    landed = spread_lines(common.feed_posts(spark, folder).where("text is not null and user.screen_name is not null"))
+    dated = distinct_lines(with_event_time(landed)).where(F.col("event_time").isNotNull())
+    author = ["screen_name", "lang", "time_zone", "followers_count", "friends_count"]
+    posts = dated.select("line_id", "received_at", "event_time", *[f"user.{c}" for c in author])
     bounds = posts.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
     if bounds["lo"] is None:
         return spark.createDataFrame([], profiles.PROFILE).drop("last_line_id")
@@ -147,7 +145,7 @@ def text_language_model(spark: SparkSession, folder: str) -> DataFrame:
     )
     train = posts.where(~held_out() & F.col("label").isNotNull())
     model = fit_language_model(train)
-    return predict_language(model, posts.where(held_out())).select("line_id", "lang_pred")
+    return predict_language(model, posts.where(held_out()).drop("label")).select("line_id", "lang_pred")
 
 
 def retweet_popularity_model(spark: SparkSession, folder: str) -> DataFrame:

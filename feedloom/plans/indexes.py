@@ -146,10 +146,7 @@ def word_lookup_posts(
     wanted = [w.lower() for w in words]
     sentences = post_sentences(common.raw(spark, folder))
     occ = ix.word_occurrences(sentences).where(F.col("word").isin(wanted))
-    index = ix.inverted_index(occ, ["day", "word"])
-    return index.select(
-        "word", "day", F.explode(F.split("post_ids", " ")).alias("post_id")
-    )
+    return occ.select("word", "day", "post_id").distinct()
 
 
 def tag_parts_of_speech(spark: SparkSession, folder: str) -> DataFrame:

@@ -89,10 +89,10 @@ def word_pos_mix_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def emerging_words_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Words first seen on a day that are already used by at least three posts."""
-    counts = _word_counts(spark, folder)
-    first_seen = counts.groupBy("word").agg(F.min("day").alias("first_day"))
-    joined = counts.join(first_seen, "word")
-    return joined.where(
+    # A word has one row a day, so its window stays small.
+    first_day = F.min("day").over(Window.partitionBy("word"))
+    counts = _word_counts(spark, folder).withColumn("first_day", first_day)
+    return counts.where(
         (F.col("day") == F.col("first_day")) & (F.col("post_count") >= 3)
     ).select("day", "word", "post_count", "retweet_sum")
 

@@ -38,25 +38,18 @@ def _table_location(spark: SparkSession, table: str) -> str:
 
 
 def compact_day(spark: SparkSession, table: str, day: dt.date, target_rows: int = 10_000) -> int:
-    """Rewrite partition ``day`` of ``table`` into files of about ``target_rows`` rows.
+    """Rewrite partition ``day`` of ``table`` into as few files of about ``target_rows`` rows as hold it.
 
     Returns the number of rows rewritten.  Other partitions are not touched.
     """
     day_lit = f"DATE'{day.isoformat()}'"
-    current = spark.table(table).where(F.col("day") == F.lit(day)).drop("day")
-    # Cut the lineage from the files being replaced before they are rewritten.
-    rows = current.checkpoint(eager=True)
+    rows = spark.table(table).where(F.col("day") == F.lit(day)).drop("day")
     n = rows.count()
     if n == 0:
         return 0
     files = max(1, math.ceil(n / target_rows))
     target = f"{_table_location(spark, table)}/_compacted/{uuid.uuid4().hex}/day={day.isoformat()}"
-    (
-        rows.repartition(files)
-        .write.mode("errorifexists")
-        .option("maxRecordsPerFile", target_rows)
-        .parquet(target)
-    )
+    rows.repartition(files).write.mode("errorifexists").parquet(target)
     written = spark.read.parquet(target).count()
     if written != n:
         raise RuntimeError(f"compacted copy of {day} holds {written} rows, expected {n}")

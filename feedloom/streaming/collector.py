@@ -1,98 +1,58 @@
-"""The collector: continuous ingest that fires the daily job for finished days.
+"""Daily builds for a raw table that a stream keeps filling.
 
-Each micro-batch is appended to the raw table.  A day counts as finished
-once a micro-batch holds a post of a later day.  Finished days that have
-not been built yet are built and published; already built days that the
-micro-batch touched (late posts) are rebuilt.  The days built are logged
-per micro-batch, so a replayed micro-batch rebuilds the same days and logs
-them once.
+``streaming.ingest.start_ingest`` appends posts and logs the days each
+micro-batch held.  ``build_finished_days`` is a job of its own, run as often as
+wanted, so ingest never waits for a build.  A day is finished once a post of a
+later day has arrived.  Finished days are built when they hold posts that their
+last build had not seen, so late posts bring their day up to date.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
-from feedloom.plans.daily import run_daily_job
-from feedloom.sources.tables import append_raw, read_raw
-from feedloom.streaming.ingest import distinct_stream_lines, raw_rows_from_lines
-from feedloom.streaming.sinks import BATCH, batch_tag, write_batch
+from feedloom.plans.daily import DAY_COUNTS, run_daily_job
+from feedloom.sources.tables import read_raw
+from feedloom.streaming.ingest import beside
+from feedloom.streaming.sinks import BATCH, write_batch
 
 BUILD_LOG = "table_name string, day date, rows bigint"
-EMPTY_LOG = T.StructType(
-    [T.StructField("table_name", T.StringType()), T.StructField("day", T.DateType()), T.StructField("rows", T.LongType())]
-)
-
-
-def _built_days(spark: SparkSession, log_root: str) -> set:
-    log = spark.read.schema(f"{BUILD_LOG}, {BATCH} string").parquet(log_root)
-    return {r["day"] for r in log.select("day").distinct().collect()}
 
 
-DAYS = T.StructType([T.StructField("day", T.DateType())])
+def _newest_batch(spark: SparkSession, root: str, schema: str) -> dict[dt.date, str]:
+    """The newest micro-batch named for each day of a log: one small row a day."""
+    log = spark.read.schema(f"{schema}, {BATCH} string").parquet(root)
+    return {r["day"]: r["newest"] for r in log.groupBy("day").agg(F.max(BATCH).alias("newest")).collect()}
 
 
-def start_collector(
-    lines: DataFrame,
+def build_finished_days(
+    spark: SparkSession,
     raw_root: str,
     database: str,
     lexicon: DataFrame,
     log_root: str,
-    checkpoint: str,
-    lang: str = "en",
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Ingest feed lines continuously and publish the daily tables of finished days.
+    backup_dir: str | None = None,
+) -> list[dt.date]:
+    """Build and publish the finished days with new posts; returns these days.
 
-    Besides the build log, a small log of the days each micro-batch held
-    (``<log_root>_days``) tells which days have raw rows, so finding the
-    finished days never scans the raw table.
+    With ``backup_dir`` their raw rows are first copied there.  The build log
+    names, for each day, the newest micro-batch there was when its build began.
+    A build that fails logs nothing, so the next run repeats it.
     """
-    rows = raw_rows_from_lines(distinct_stream_lines(lines), lang)
-    spark = lines.sparkSession
-    days_root = f"{log_root.rstrip('/')}_days"
-    # Empty logs, so the first micro-batch can read them.
-    write_batch(spark.createDataFrame([], EMPTY_LOG), log_root, "init")
-    write_batch(spark.createDataFrame([], DAYS), days_root, "init")
-
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        tag = batch_tag("collector", batch_id)
-        df = df.persist()
-        try:
-            append_raw(df, raw_root, tag)
-            days = sorted(r["day"] for r in df.where(F.col("day").isNotNull()).select("day").distinct().collect())
-        finally:
-            df.unpersist()
-        if not days:
-            return
-        write_batch(spark.createDataFrame([(d,) for d in days], DAYS), days_root, tag)
-        seen = spark.read.schema(f"day date, {BATCH} string").parquet(days_root)
-        raw = read_raw(spark, raw_root)
-        latest = days[-1]
-        built = _built_days(spark, log_root)
-        stored = sorted(r["day"] for r in seen.where(F.col("day") < F.lit(latest)).select("day").distinct().collect())
-        finished = [d for d in stored if d not in built]
-        late = [d for d in days if d in built]
-        todo = sorted(set(finished) | set(late))
-        if not todo:
-            return
-        counts = run_daily_job(spark, raw, lexicon, database, days=todo)
-        write_batch(counts, log_root, tag)
-
-    return (
-        rows.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    write_batch(spark.createDataFrame([], DAY_COUNTS), log_root, "")
+    arrived = _newest_batch(spark, beside(raw_root, "days"), "day date")
+    built = _newest_batch(spark, log_root, BUILD_LOG)
+    days = sorted(d for d, batch in arrived.items() if d < max(arrived) and batch > built.get(d, ""))
+    if days:
+        counts = run_daily_job(spark, read_raw(spark, raw_root), lexicon, database, days=days, backup_dir=backup_dir)
+        write_batch(counts, log_root, max(arrived.values()))
+    return days
 
 
 def read_build_log(spark: SparkSession, log_root: str) -> DataFrame:
-    """Rows per (table, day) as last published by the collector."""
+    """Rows per (table, day) as last published."""
     log = spark.read.schema(f"{BUILD_LOG}, {BATCH} string").parquet(log_root)
-    latest = log.groupBy("table_name", "day").agg(F.max_by("rows", BATCH).alias("rows"))
-    return latest
-
+    return log.groupBy("table_name", "day").agg(F.max_by("rows", BATCH).alias("rows"))

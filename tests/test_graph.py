@@ -49,6 +49,25 @@ def test_near_duplicates_group_edited_copies(spark):
     assert groups == {"p1": ("p1", 3), "p2": ("p1", 3), "p3": ("p1", 3)}
 
 
+def test_near_duplicates_equal_comparing_all_pairs(spark):
+    from itertools import combinations
+
+    from feedloom.operators.neardup import near_duplicate_groups
+
+    # Made-up texts: runs of a numbered word list, shifted and edited, so that some are near and some only share a part.
+    texts = {f"t{i:02d}": " ".join(f"w{j}" for j in range(i, i + 30)) + " end" * (i % 2) for i in (*range(0, 12, 2), *range(20, 80, 7))}
+    runs = {k: {tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for k, t in texts.items()}
+    group = {k: k for k in texts}
+    for a, b in combinations(sorted(texts), 2):
+        if len(runs[a] & runs[b]) >= 0.8 * len(runs[a] | runs[b]):
+            old, new = max(group[a], group[b]), min(group[a], group[b])
+            group = {k: new if g == old else g for k, g in group.items()}
+    members = list(group.values())
+    expected = {k: (g, members.count(g)) for k, g in group.items() if members.count(g) > 1}
+    found = near_duplicate_groups(spark.createDataFrame(list(texts.items()), "post_id string, text string"))
+    assert {r["post_id"]: (r["group_id"], r["group_size"]) for r in found.collect()} == expected != {}
+
+
 def _power_iteration(names, edges, damping=0.85, rounds=1000):
     index = {n: i for i, n in enumerate(names)}
     n = len(names)

@@ -8,7 +8,7 @@ from feedloom.streaming.ingest import start_ingest
 from feedloom.streaming.sessions import merge_sessions
 from feedloom.streaming.sources import feed_lines_stream
 from feedloom.plans import common
-from feedloom.operators.lines import posts_from_lines
+from feedloom.operators.lines import posts_from_lines, quarantine_lines
 
 
 def run(query):
@@ -48,7 +48,8 @@ def test_session_merge_rules():
 def test_collector_publishes_finished_days(spark, small_dir, scratch):
     from feedloom.plans.daily import run_daily_job
     from feedloom.sources.tables import create_database
-    from feedloom.streaming.collector import read_build_log, start_collector
+    from feedloom.streaming.collector import build_finished_days, read_build_log
+    from feedloom.streaming.ingest import read_quarantine
 
     lines = common.feed_lines(spark, small_dir)
     lexicon = common.lexicon(spark, small_dir)
@@ -58,8 +59,12 @@ def test_collector_publishes_finished_days(spark, small_dir, scratch):
     db = create_database(spark, "test_collector_db", f"{scratch}/wh")
     for part in (F.col("received_at") < mid, F.col("received_at") >= mid):
         lines.where(part).write.mode("append").parquet(landing)
-        run(start_collector(feed_lines_stream(spark, landing), f"{scratch}/raw", db, lexicon,
-                            f"{scratch}/log", f"{scratch}/ck"))
+        run(start_ingest(feed_lines_stream(spark, landing), f"{scratch}/raw", f"{scratch}/ck"))
+        assert build_finished_days(spark, f"{scratch}/raw", db, lexicon, f"{scratch}/log", f"{scratch}/backup")
+    assert build_finished_days(spark, f"{scratch}/raw", db, lexicon, f"{scratch}/log") == []
+    bad = quarantine_lines(lines).select("line_id", "reason")
+    kept = read_quarantine(spark, f"{scratch}/raw").select("line_id", "reason")
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, bad.collect())) != []
     log = {(r["table_name"], r["day"]): r["rows"] for r in read_build_log(spark, f"{scratch}/log").collect()}
     built_days = sorted({d for _, d in log})
     assert built_days, "no finished day was built"
@@ -69,6 +74,8 @@ def test_collector_publishes_finished_days(spark, small_dir, scratch):
     db2 = create_database(spark, "test_collector_check_db", f"{scratch}/wh2")
     expected = {(r["table_name"], r["day"]): r["rows"] for r in run_daily_job(spark, raw, lexicon, db2, days=built_days).collect()}
     assert log == expected
+    copied = read_raw(spark, f"{scratch}/backup").where(F.col("day").isin(built_days))
+    assert copied.count() == raw.where(F.col("day").isin(built_days)).count()
 
 
 def test_late_rows_split_exactly(spark, small_dir, scratch):

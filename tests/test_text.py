@@ -82,3 +82,25 @@ def test_trigram_count_property(spark, words):
     sentence = " ".join(words)
     got = one(spark, lambda c: trigrams_col(words_col(c)), sentence)
     assert len(got) == max(len(words) - 2, 0)
+
+
+def test_any_script_keeps_letters_of_every_script(spark):
+    # Made-up posts in Russian and Japanese.
+    russian, japanese = "RT @bob: Привет, мир! Ёлка 5 http://t.co/x", "東京 で がんばって！ #祭り"
+
+    def kept(c):
+        return clean_text_col(c, any_script=True)
+
+    assert one(spark, kept, russian) == "Привет мир Ёлка 5"
+    assert one(spark, kept, japanese) == "東京 で がんばって"
+    assert one(spark, clean_text_col, japanese) is None
+
+
+def test_cleaning_runs_each_pattern_once(spark):
+    from feedloom.functions.text import CLEAN_STEPS
+    from feedloom.operators.text import clean_text
+
+    cleaned = clean_text(spark.createDataFrame([("a, b",), ("@ann",), (None,)], "text string"))
+    plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == len(CLEAN_STEPS)
+    assert [r["clean_text"] for r in cleaned.collect()] == ["a b"]
