@@ -15,11 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.functions.text import split_tags_col
 from feedloom.functions.timefmt import parse_created_at, utc_hour_start
-from feedloom.operators.ingest import raw_rows
 from feedloom.operators.lines import posts_from_lines
 from feedloom.operators.reports import folded
 from feedloom.streaming.ingest import distinct_stream_lines
-from feedloom.streaming.sinks import read_latest, upsert_writer
+from feedloom.streaming.sinks import upsert_writer
 
 
 def _start(df: DataFrame, root: str, checkpoint: str, source: str, mode: str = "update", trigger=None) -> StreamingQuery:
@@ -76,38 +75,6 @@ def _joined_tags():
     return joined_hashtags(F.col("entities.hashtags"))
 
 
-def start_running_hashtag_counts(
-    posts: DataFrame, root: str, checkpoint: str, trigger=None
-) -> list[StreamingQuery]:
-    """Per-day hashtag post counts and retweet totals kept current as posts arrive.
-
-    Two small aggregations over the same stream, so no state value ever
-    holds a set of post ids: distinct posts are counted after a streaming
-    de-duplication of (day, hashtag, post_id), whose state is one small entry
-    per key spread over all partitions; retweet totals add every occurrence.
-    Late posts are never dropped.  Read the current table with
-    ``read_running_hashtag_counts``.
-    """
-    rows = raw_rows(distinct_stream_lines(posts)).where(F.col("day").isNotNull())
-    occ = rows.select("day", "post_id", F.explode(split_tags_col(F.col("hashtags"))).alias("hashtag"), "retweets")
-    post_counts = occ.dropDuplicates(["day", "hashtag", "post_id"]).groupBy("day", "hashtag").agg(
-        F.count(F.lit(1)).alias("post_count")
-    )
-    sums = occ.groupBy("day", "hashtag").agg(F.sum("retweets").alias("retweet_sum"))
-    return [
-        _start(post_counts, f"{root}/posts", f"{checkpoint}/posts", "running-posts", trigger=trigger),
-        _start(sums, f"{root}/sums", f"{checkpoint}/sums", "running-sums", trigger=trigger),
-    ]
-
-
-def read_running_hashtag_counts(spark, root: str) -> DataFrame:
-    """The current (day, hashtag) post counts and retweet totals."""
-    keys = ["day", "hashtag"]
-    counts = read_latest(spark, f"{root}/posts", "day date, hashtag string, post_count bigint", keys)
-    sums = read_latest(spark, f"{root}/sums", "day date, hashtag string, retweet_sum bigint", keys)
-    return counts.join(sums, keys).select("day", "hashtag", "post_count", "retweet_sum")
-
-
 def start_term_alerts(
     posts: DataFrame, terms: DataFrame, root: str, checkpoint: str, trigger=None
 ) -> StreamingQuery:

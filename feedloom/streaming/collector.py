@@ -14,20 +14,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.plans.daily import DAY_COUNTS, run_daily_job
+from feedloom.plans.daily import run_daily_job
 from feedloom.sources.tables import read_raw
-from feedloom.streaming.ingest import beside
+from feedloom.streaming.daily import days_to_build
 from feedloom.streaming.sinks import BATCH, write_batch
 
 BUILD_LOG = "table_name string, day date, rows bigint"
 
 
-def _newest_batch(spark: SparkSession, root: str, schema: str) -> dict[dt.date, str]:
-    """The newest micro-batch named for each day of a log: one small row a day."""
-    log = spark.read.schema(f"{schema}, {BATCH} string").parquet(root)
-    return {r["day"]: r["newest"] for r in log.groupBy("day").agg(F.max(BATCH).alias("newest")).collect()}
-
-
 def build_finished_days(
     spark: SparkSession,
     raw_root: str,
@@ -42,13 +36,10 @@ def build_finished_days(
     names, for each day, the newest micro-batch there was when its build began.
     A build that fails logs nothing, so the next run repeats it.
     """
-    write_batch(spark.createDataFrame([], DAY_COUNTS), log_root, "")
-    arrived = _newest_batch(spark, beside(raw_root, "days"), "day date")
-    built = _newest_batch(spark, log_root, BUILD_LOG)
-    days = sorted(d for d, batch in arrived.items() if d < max(arrived) and batch > built.get(d, ""))
+    days, newest = days_to_build(spark, raw_root, log_root, finished=True)
     if days:
         counts = run_daily_job(spark, read_raw(spark, raw_root), lexicon, database, days=days, backup_dir=backup_dir)
-        write_batch(counts, log_root, max(arrived.values()))
+        write_batch(counts, log_root, newest)
     return days
 
 

@@ -1,88 +1,90 @@
-"""Daily indexes emitted from the post stream once each day has ended.
+"""Tables by day, kept current from a raw table that a stream fills.
 
-The stream's event-time watermark says when a day is over: a tumbling
-one-day window is emitted (append mode) once the watermark passes its end.
-The watermark is set before any generator, so a post without tags or words
-still moves it.
+Ingest (``streaming.ingest``) logs the days that each micro-batch held.  A
+table derived from the raw table logs, for each day, the newest micro-batch
+there was when the day was last computed.  Days with newer posts are computed
+again from the raw table and replaced as a whole, so late posts count like any
+other, a rerun changes nothing, and no stream holds posts in its state.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from feedloom import schemas
-from feedloom.functions.text import clean_text_col, sentences_col, split_tags_col, trigrams_col, words_col
-from feedloom.functions.timefmt import utc_day
-from feedloom.operators.index import tag_parts_of_speech
-from feedloom.operators.ingest import raw_rows
-from feedloom.streaming.sinks import batch_tag, read_appended, write_batch
+from feedloom.operators import index as ix
+from feedloom.operators.text import post_sentences
+from feedloom.sources.tables import by_day, read_raw
+from feedloom.streaming.ingest import beside
+from feedloom.streaming.sinks import BATCH, write_batch
 
-KEYS = {"hashtag": ["hashtag"], "word": ["word"], "pattern": ["first", "second", "last"]}
+INDEXES = {"hashtag": schemas.HASHTAG_INDEX, "word": schemas.WORD_INDEX, "pattern": schemas.PATTERN_INDEX}
 
 
-def _occurrences(rows: DataFrame, kind: str) -> DataFrame:
-    if kind == "hashtag":
-        return rows.select("event_time", "post_id", "retweets", F.explode(split_tags_col(F.col("hashtags"))).alias("hashtag"))
-    sentences = rows.select(
-        "event_time", "post_id", "retweets", F.explode(sentences_col(clean_text_col(F.col("text")))).alias("sentence")
-    )
-    if kind == "word":
-        return sentences.select("event_time", "post_id", "retweets", F.explode(words_col(F.col("sentence"))).alias("word"))
-    if kind == "pattern":
-        return sentences.select(
-            "event_time", "post_id", "retweets", F.inline(trigrams_col(words_col(F.col("sentence"))))
-        ).drop("start_no")
-    raise ValueError(f"unknown index kind {kind!r}")
-
-
-def start_daily_index(
-    posts: DataFrame,
-    kind: str,
-    root: str,
-    checkpoint: str,
-    lateness: str = "1 hour",
-    lexicon: DataFrame | None = None,
-    trigger=None,
-) -> StreamingQuery:
-    """Emit each finished day's ``kind`` index ('hashtag', 'word' or 'pattern')."""
-    rows = raw_rows(posts).where(F.col("day").isNotNull())
-    rows = rows.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["line_id"])
-    occ = _occurrences(rows, kind)
-    keys = KEYS[kind]
-    index = occ.groupBy(F.window("event_time", "1 day").alias("w"), *keys).agg(
-        F.collect_set("post_id").alias("ids"), F.sum("retweets").alias("retweet_sum")
-    )
-    out = index.select(
-        utc_day(F.col("w.start")).alias("day"),
-        *keys,
-        F.size("ids").cast("long").alias("post_count"),
-        F.array_join(F.array_sort("ids"), " ").alias("post_ids"),
-        F.col("retweet_sum"),
-    )
+def _newest_batch(spark: SparkSession, log_root: str) -> dict[dt.date, str]:
+    """The newest micro-batch named for each day of a log: one small row a day."""
+    log = spark.read.schema(f"day date, {BATCH} string").parquet(log_root)
+    return {r["day"]: r["newest"] for r in log.groupBy("day").agg(F.max(BATCH).alias("newest")).collect()}
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        if kind == "word" and lexicon is not None:
-            df = tag_parts_of_speech(df, lexicon)
-        write_batch(df, root, batch_tag(f"{kind}-index", batch_id))
-
-    return (
-        out.writeStream.outputMode("append")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+
+def days_to_build(spark: SparkSession, raw_root: str, log_root: str, finished: bool) -> tuple[list[dt.date], str]:
+    """(days with posts that ``log_root`` has not seen, newest micro-batch).
+
+    ``finished`` leaves out the newest day: a day has ended once a post of a
+    later day has arrived.
+    """
+    write_batch(spark.createDataFrame([], "day date"), log_root, "")
+    arrived, built = _newest_batch(spark, beside(raw_root, "days")), _newest_batch(spark, log_root)
+    days = sorted(d for d, batch in arrived.items() if batch > built.get(d, ""))
+    return [d for d in days if not finished or d < max(arrived)], max(arrived.values(), default="")
+
+
+def update_days(
+    spark: SparkSession, raw_root: str, root: str, make: Callable[[DataFrame], DataFrame], finished: bool = False
+) -> list[dt.date]:
+    """Replace the days of the table at ``root`` that have new posts by ``make`` of their raw rows; returns these days."""
+    days, newest = days_to_build(spark, raw_root, f"{root}_log", finished)
+    by_day(make(read_raw(spark, raw_root, days))).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("day").parquet(root)
+    if days:
+        write_batch(spark.createDataFrame([(d,) for d in days], "day date"), f"{root}_log", newest)
+    return days
 
 
-def read_daily_index(spark: SparkSession, root: str, kind: str, with_flags: bool = False) -> DataFrame:
-    """The days emitted so far by ``start_daily_index``."""
-    schema = {
-        "hashtag": schemas.HASHTAG_INDEX,
-        "word": schemas.WORD_INDEX,
-        "pattern": schemas.PATTERN_INDEX,
+def emit_finished_days(
+    spark: SparkSession, raw_root: str, kind: str, root: str, lexicon: DataFrame | None = None
+) -> list[dt.date]:
+    """Write the ``kind`` index ('hashtag', 'word' or 'pattern') of every day that has ended.
+
+    The word index needs the ``lexicon``.  A late post brings the index of its
+    day up to date at the next call.
+    """
+    make = {
+        "hashtag": ix.hashtag_index,
+        "word": lambda raw: ix.word_index(post_sentences(raw), lexicon),
+        "pattern": lambda raw: ix.pattern_index(post_sentences(raw)),
     }[kind]
-    fields = [f for f in schema.fields if with_flags or f.name not in schemas.PARTS_OF_SPEECH]
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-    return read_appended(spark, root, ddl)
+    return update_days(spark, raw_root, root, make, finished=True)
+
+
+def read_daily_index(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """The days written so far by ``emit_finished_days``."""
+    return spark.read.schema(INDEXES[kind]).parquet(root).select(*INDEXES[kind].names)
+
+
+def update_hashtag_counts(spark: SparkSession, raw_root: str, root: str) -> list[dt.date]:
+    """Bring distinct posts and retweet totals per (day, hashtag) up to date."""
+    return update_days(
+        spark, raw_root, root, lambda raw: ix.inverted_index(ix.hashtag_occurrences(raw), ["day", "hashtag"], with_ids=False)
+    )
+
+
+def read_hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
+    """(day, hashtag, post_count, retweet_sum) as last updated."""
+    table = spark.read.schema("hashtag string, post_count bigint, retweet_sum bigint, day date").parquet(root)
+    return table.select("day", "hashtag", "post_count", "retweet_sum")

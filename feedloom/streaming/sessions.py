@@ -1,101 +1,55 @@
-"""Account activity sessions kept current over the post stream.
+"""Account activity sessions kept current while posts stream in.
 
-Each account's state is its list of sessions (start, end, posts).  New posts
-are merged into that list with ``applyInPandasWithState``; a late post can
-extend a session or join two into one.  Every update emits the account's
-full session list, and readers take each account's latest list.
+Sessions are stored by account and day, so no task holds all posts of an
+account, and a late post has only its own day computed again.  Sessions that
+go on over midnight are joined on reading.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import datetime as dt
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from feedloom.operators.ingest import raw_rows
-from feedloom.session import ship_package
-from feedloom.streaming.ingest import distinct_stream_lines
-from feedloom.streaming.sinks import BATCH, batch_tag, write_batch
+from feedloom.streaming.daily import update_days
 
 GAP_MICROS = 30 * 60 * 1_000_000
 
 SESSION_ROWS = "screen_name string, session_start timestamp, session_end timestamp, posts bigint"
-STATE = "starts array<bigint>, ends array<bigint>, counts array<bigint>"
 
 
-def merge_sessions(
-    starts: list[int], ends: list[int], counts: list[int], gap: int = GAP_MICROS
-) -> tuple[list[int], list[int], list[int]]:
-    """Merge intervals whose gap is at most ``gap`` (a gap of exactly ``gap`` stays together)."""
-    order = sorted(range(len(starts)), key=lambda i: (starts[i], ends[i]))
-    out_s: list[int] = []
-    out_e: list[int] = []
-    out_c: list[int] = []
-    for i in order:
-        if out_s and starts[i] - out_e[-1] <= gap:
-            out_e[-1] = max(out_e[-1], ends[i])
-            out_c[-1] += counts[i]
-        else:
-            out_s.append(starts[i])
-            out_e.append(ends[i])
-            out_c.append(counts[i])
-    return out_s, out_e, out_c
-
-
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    starts: list[int] = []
-    ends: list[int] = []
-    counts: list[int] = []
-    if state.exists:
-        old = state.get
-        starts, ends, counts = list(old[0]), list(old[1]), list(old[2])
-    for pdf in batches:
-        times = pdf["event_us"].astype("int64").tolist()
-        starts.extend(times)
-        ends.extend(times)
-        counts.extend([1] * len(times))
-    starts, ends, counts = merge_sessions(starts, ends, counts)
-    state.update((starts, ends, counts))
-    yield pd.DataFrame(
-        {
-            "screen_name": [key[0]] * len(starts),
-            "session_start": pd.to_datetime(starts, unit="us", utc=True),
-            "session_end": pd.to_datetime(ends, unit="us", utc=True),
-            "posts": counts,
-        }
+def join_sessions(rows: DataFrame, keys: list[str], gap: int = GAP_MICROS) -> DataFrame:
+    """Join the (session_start, session_end, posts) of each key whose distance is at most ``gap`` microseconds."""
+    order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    before = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    silence = F.unix_micros("session_start") - F.unix_micros(before)
+    opens = F.coalesce(silence > gap, F.lit(True)).cast("int")
+    numbered = rows.withColumn("opens", opens).withColumn("session", F.sum("opens").over(order))
+    return (
+        numbered.groupBy(*keys, "session")
+        .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("posts").alias("posts"))
+        .drop("session")
     )
 
 
-def start_sessions(posts: DataFrame, root: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Sessions of each account's raw posts, split by silences over 30 minutes."""
-    ship_package(posts.sparkSession)
-    rows = raw_rows(distinct_stream_lines(posts)).where(
-        F.col("event_time").isNotNull() & F.col("screen_name").isNotNull()
-    )
-    events = rows.select("screen_name", F.unix_micros("event_time").alias("event_us"))
-    sessions = events.groupBy("screen_name").applyInPandasWithState(
-        _update, SESSION_ROWS, STATE, "update", GroupStateTimeout.NoTimeout
+def day_sessions(raw: DataFrame) -> DataFrame:
+    """Sessions of each account within each day of raw posts."""
+    # Posts of one second are counted first, so an account has 86,400 rows a day at most.
+    seconds = (
+        raw.where("event_time is not null and screen_name is not null")
+        .groupBy("screen_name", "day", F.col("event_time").alias("session_start"))
+        .agg(F.count(F.lit(1)).alias("posts"))
     )
+    return join_sessions(seconds.withColumn("session_end", F.col("session_start")), ["screen_name", "day"])
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, root, batch_tag("sessions", batch_id))
 
-    return (
-        sessions.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+def update_sessions(spark: SparkSession, raw_root: str, root: str) -> list[dt.date]:
+    """Compute the sessions of all days with new posts; returns these days."""
+    return update_days(spark, raw_root, root, day_sessions)
 
 
 def read_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """Current sessions: each account's list from the latest micro-batch that updated it."""
-    log = spark.read.schema(f"{SESSION_ROWS}, {BATCH} string").parquet(root)
-    newest = log.groupBy("screen_name").agg(F.max(BATCH).alias("_newest"))
-    current = log.join(newest, "screen_name").where(F.col(BATCH) == F.col("_newest"))
-    return current.select("screen_name", "session_start", "session_end", "posts")
+    """(screen_name, session_start, session_end, posts): sessions split by silences over 30 minutes."""
+    stored = spark.read.schema(f"{SESSION_ROWS}, day date").parquet(root).drop("day")
+    return join_sessions(stored, ["screen_name"])

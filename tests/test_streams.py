@@ -1,12 +1,16 @@
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from feedloom.operators.ingest import raw_posts
 from feedloom.sources.tables import read_raw
-from feedloom.streaming.ingest import start_ingest
-from feedloom.streaming.sessions import merge_sessions
-from feedloom.streaming.sources import feed_lines_stream
+from feedloom.operators import index as ix
+from feedloom.operators.text import post_sentences
+from feedloom.streaming.daily import emit_finished_days, read_daily_index, read_hashtag_counts, update_hashtag_counts
+from feedloom.streaming.ingest import start_ingest, start_post_ingest
+from feedloom.streaming.sessions import day_sessions, join_sessions
+from feedloom.streaming.sources import feed_lines_stream, feed_posts_stream
 from feedloom.plans import common
 from feedloom.operators.lines import posts_from_lines, quarantine_lines
 
@@ -36,13 +40,41 @@ def test_ingest_stream_resumes_and_replays_without_doubling(spark, small_dir, sc
     assert streamed == sorted(map(tuple, batch.select(*read_raw(spark, raw_root).columns).collect()))
 
 
-def test_session_merge_rules():
-    m = 60_000_000
-    starts, ends, counts = merge_sessions([0, 30 * m, 90 * m], [0, 30 * m, 90 * m], [1, 1, 1])
-    assert (starts, ends, counts) == ([0, 90 * m], [30 * m, 90 * m], [2, 1])
-    # A late post in the gap joins two sessions into one.
-    starts, ends, counts = merge_sessions(starts + [60 * m], ends + [60 * m], counts + [1])
-    assert (starts, ends, counts) == ([0], [90 * m], [4])
+def test_session_merge_rules(spark):
+    start = dt.datetime(2024, 3, 1, 23, 0)
+
+    def sessions(minutes):
+        times = [start + dt.timedelta(minutes=m) for m in minutes]
+        raw = spark.createDataFrame([("ann", t, t.date()) for t in times], "screen_name string, event_time timestamp, day date")
+        joined = join_sessions(day_sessions(raw).drop("day"), ["screen_name"])
+        return sorted(((r["session_start"] - start).seconds // 60, (r["session_end"] - start).seconds // 60, r["posts"]) for r in joined.collect())
+
+    assert sessions([0, 30, 90]) == [(0, 30, 2), (90, 90, 1)]
+    # A late post in the gap joins two sessions into one, also over midnight.
+    assert sessions([0, 30, 90, 60]) == [(0, 90, 4)]
+
+
+def test_tables_by_day_equal_their_batch_result_whatever_the_order(spark, small_dir, scratch):
+    posts, lexicon = common.feed_posts(spark, small_dir), common.lexicon(spark, small_dir)
+    lo, hi = posts.agg(F.min("received_at"), F.max("received_at")).first()
+    later = F.col("received_at") >= lo + (hi - lo) / 2
+    raw_root = f"{scratch}/raw"
+    for part in (later, ~later):
+        posts.where(part).write.mode("append").parquet(f"{scratch}/landing")
+        run(start_post_ingest(feed_posts_stream(spark, f"{scratch}/landing"), raw_root, f"{scratch}/ck"))
+        for kind in ("hashtag", "word", "pattern"):
+            assert emit_finished_days(spark, raw_root, kind, f"{scratch}/{kind}", lexicon)
+        assert update_hashtag_counts(spark, raw_root, f"{scratch}/counts")
+    assert update_hashtag_counts(spark, raw_root, f"{scratch}/counts") == []
+    raw = raw_posts(posts)
+    ended = F.col("day") < raw.agg(F.max("day")).first()[0]
+    sentences = post_sentences(raw)
+    batch = {"hashtag": ix.hashtag_index(raw), "word": ix.word_index(sentences, lexicon), "pattern": ix.pattern_index(sentences)}
+    for kind, expected in batch.items():
+        found = read_daily_index(spark, f"{scratch}/{kind}", kind)
+        assert sorted(map(str, found.collect())) == sorted(map(str, expected.where(ended).select(found.columns).collect())) != []
+    counts = read_hashtag_counts(spark, f"{scratch}/counts")
+    assert sorted(map(str, counts.collect())) == sorted(map(str, batch["hashtag"].select(counts.columns).collect()))
 
 
 def test_collector_publishes_finished_days(spark, small_dir, scratch):
