@@ -23,6 +23,21 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return _cut(df)
 
 
+def _kept_by(df: DataFrame, key: str) -> DataFrame:
+    """``df`` checkpointed in partitions by ``key``, so that joins on ``key`` need not shuffle it again.
+
+    Spark knows a checkpoint's partitioning only if its plan is not adaptive,
+    so adaptive execution rests while this one copy is made.
+    """
+    conf = df.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return _cut(df.repartition(int(conf.get("spark.sql.shuffle.partitions")), key))
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Both directions of every edge, without self loops or repeats."""
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(F.col("src") != F.col("dst"))
@@ -76,19 +91,19 @@ def pagerank(
     by its sum.  Rounds therefore need no global sum, so ``rounds_per_pass``
     of them run in one job; each pass is checkpointed and compared with the
     previous one, and passes stop when the summed absolute change falls
-    below ``tol``.
+    below ``tol``.  Links stay partitioned by source and ranks by node, so a
+    round shuffles only the ranks that flow along the links.
     """
     spark = nodes.sparkSession
-    node_ids = _cut(nodes.select("node").distinct())
+    node_ids = _kept_by(_cut(nodes.select("node").distinct()), "node")
     n = node_ids.count()
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    links = _cut(
-        edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))
-    )
+    shares = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))
+    links = _kept_by(_cut(shares), "src")
     base = (1.0 - damping) / n
-    x = _cut(node_ids.select("node", F.lit(1.0 / n).alias("x")))
+    x = node_ids.select("node", F.lit(1.0 / n).alias("x"))
     while True:
         current = x
         for _ in range(rounds_per_pass):

@@ -2,8 +2,10 @@
 
 The profile table holds one row per screen_name with the author fields of
 its newest post (latest event_time, ties to the larger line_id).  A ledger of
-(screen_name, line_id) pairs makes a re-applied batch change nothing, and
-the newest-wins rule means a late batch never overwrites a newer profile.
+the lines already counted makes a re-applied batch change nothing, and the
+newest-wins rule means a late batch never overwrites a newer profile.  The
+ledger is only appended to, by the UTC day a line was received, and a batch
+reads only the ledger days that it holds itself.
 """
 
 from __future__ import annotations
@@ -11,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.functions.timefmt import utc_day
+
 PROFILE = "screen_name string, lang string, time_zone string, followers_count bigint, friends_count bigint, last_seen timestamp, last_line_id bigint, posts bigint"
-LEDGER = "screen_name string, line_id bigint"
+LEDGER = "screen_name string, line_id bigint, received_day date"
 
 
 def profile_candidates(posts: DataFrame) -> DataFrame:
@@ -36,14 +40,15 @@ def profile_candidates(posts: DataFrame) -> DataFrame:
 
 
 def upsert_profiles(profiles: DataFrame, ledger: DataFrame, posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch of posts into (profiles, ledger); returns the new pair.
+    """Merge a batch of posts into ``profiles``; returns (new profiles, rows to append to the ledger).
 
-    ``posts`` has screen_name, line_id, event_time and the author fields.
-    Only line_ids not yet in the ledger add to an account's post count.
+    ``posts`` has screen_name, line_id, received_at, event_time and the author
+    fields.  Only line_ids not yet in the ledger add to an account's post count.
     """
-    batch_ids = posts.select("screen_name", "line_id").distinct()
-    fresh = batch_ids.join(ledger, ["screen_name", "line_id"], "left_anti")
-    new_ledger = ledger.unionByName(fresh)
+    batch_ids = posts.select("screen_name", "line_id", utc_day(F.col("received_at")).alias("received_day")).distinct()
+    days = [r[0] for r in batch_ids.select("received_day").distinct().collect()]
+    known = ledger.where(F.col("received_day").isin([d for d in days if d]) | F.col("received_day").isNull())
+    fresh = batch_ids.join(known, ["screen_name", "line_id"], "left_anti").select("screen_name", "line_id", "received_day")
     added = fresh.groupBy("screen_name").agg(F.count(F.lit(1)).alias("added"))
     candidates = profile_candidates(posts).withColumn("posts", F.lit(0).cast("long"))
     both = profiles.unionByName(candidates)
@@ -57,4 +62,4 @@ def upsert_profiles(profiles: DataFrame, ledger: DataFrame, posts: DataFrame) ->
         *[F.col(f"p.{c}").alias(c) for c in ("lang", "time_zone", "followers_count", "friends_count", "last_seen", "last_line_id")],
         (F.col("posts") + F.coalesce(F.col("added"), F.lit(0))).alias("posts"),
     )
-    return merged, new_ledger
+    return merged, fresh

@@ -106,22 +106,23 @@ def account_profile_latest(spark: SparkSession, folder: str) -> DataFrame:
     landed = spread_lines(common.feed_posts(spark, folder).where("text is not null and user.screen_name is not null"))
     dated = distinct_lines(with_event_time(landed)).where(F.col("event_time").isNotNull())
     author = ["screen_name", "lang", "time_zone", "followers_count", "friends_count"]
-    posts = dated.select("line_id", "received_at", "event_time", *[f"user.{c}" for c in author])
+    root = fresh_dir(spark, "profiles")
+    dated.select("line_id", "received_at", "event_time", *[f"user.{c}" for c in author]).write.parquet(f"{root}/posts")
+    posts = spark.read.parquet(f"{root}/posts")
     bounds = posts.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
     if bounds["lo"] is None:
         return spark.createDataFrame([], profiles.PROFILE).drop("last_line_id")
     middle = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
     early = posts.where(F.col("received_at") <= F.lit(middle))
     late = posts.where(F.col("received_at") > F.lit(middle))
-    root = fresh_dir(spark, "profiles")
     table = spark.createDataFrame([], profiles.PROFILE)
     ledger = spark.createDataFrame([], profiles.LEDGER)
     for step, batch in enumerate([early, late, early]):
-        table, ledger = profiles.upsert_profiles(table, ledger, batch)
+        table, counted = profiles.upsert_profiles(table, ledger, batch)
         table.write.parquet(f"{root}/profiles-{step}")
-        ledger.write.parquet(f"{root}/ledger-{step}")
+        counted.write.mode("append").partitionBy("received_day").parquet(f"{root}/ledger")
         table = spark.read.schema(profiles.PROFILE).parquet(f"{root}/profiles-{step}")
-        ledger = spark.read.schema(profiles.LEDGER).parquet(f"{root}/ledger-{step}")
+        ledger = spark.read.schema(profiles.LEDGER).parquet(f"{root}/ledger")
     return table.select("screen_name", "lang", "time_zone", "followers_count", "friends_count", "last_seen", "posts")
 
 

@@ -23,14 +23,14 @@ def batch_id_for(source: str) -> str:
     return "load-" + hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
 
 
-def ingest_posts_batch(spark: SparkSession, folder: str, lang: str = "en") -> DataFrame:
-    """Append the landed posts of ``lang`` authors to a fresh day-partitioned raw table.
+def ingest_posts_batch(spark: SparkSession, folder: str, lang: str = "en", root: str | None = None) -> DataFrame:
+    """Append the landed posts of ``lang`` authors to the day-partitioned raw table at ``root``, or to a fresh one.
 
     The batch id is derived from the source, so loading the same source
     again replaces its own files instead of adding rows.  The table is read
     back and returned.
     """
-    root = f"{fresh_dir(spark, 'raw')}/posts_raw"
+    root = root or f"{fresh_dir(spark, 'raw')}/posts_raw"
     source = common.feed_posts(spark, folder)
     rows = ingest.raw_posts(source, lang=lang)
     batch = batch_id_for(f"{folder}/feed_posts:{lang}")

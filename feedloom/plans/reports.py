@@ -1,4 +1,9 @@
-"""Daily reports over the raw posts and the derived indexes."""
+"""Daily reports over the raw posts and the derived indexes.
+
+Reports on raw posts take them from the landed posts of ``folder``, or from
+``stored``: a raw table that ingest has written (``read_raw``), which spares
+each report the ingest steps.
+"""
 
 from __future__ import annotations
 
@@ -16,8 +21,12 @@ from feedloom.plans import common
 from feedloom.schemas import PARTS_OF_SPEECH
 
 
-def _dated_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return common.raw(spark, folder).where(F.col("day").isNotNull())
+def _raw(spark: SparkSession, folder: str, stored: DataFrame | None) -> DataFrame:
+    return common.raw(spark, folder) if stored is None else stored
+
+
+def _dated_raw(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
+    return _raw(spark, folder, stored).where(F.col("day").isNotNull())
 
 
 def _dated_posts_any_language(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,44 +45,44 @@ def _dated_posts_any_language(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_lines(dated).where(F.col("event_time").isNotNull())
 
 
-def _word_counts(spark: SparkSession, folder: str) -> DataFrame:
+def _word_counts(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """(day, word, post_count, retweet_sum) of the word index, without id lists."""
-    occ = ix.word_occurrences(post_sentences(common.raw(spark, folder)))
+    occ = ix.word_occurrences(post_sentences(_raw(spark, folder, stored)))
     return ix.inverted_index(occ, ["day", "word"], with_ids=False)
 
 
-def hashtag_top10_daily(spark: SparkSession, folder: str) -> DataFrame:
+def hashtag_top10_daily(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """Each day's ten hashtags with the most distinct posts; ties by code-point order."""
-    counts = ix.inverted_index(ix.hashtag_occurrences(common.raw(spark, folder)), ["day", "hashtag"], with_ids=False)
+    counts = ix.inverted_index(ix.hashtag_occurrences(_raw(spark, folder, stored)), ["day", "hashtag"], with_ids=False)
     top = top_k(counts, ["day"], [F.col("post_count").desc(), F.col("hashtag")], 10)
     return top.select("day", "rank", "hashtag", "post_count", "retweet_sum")
 
 
-def word_top20_daily(spark: SparkSession, folder: str) -> DataFrame:
+def word_top20_daily(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """Each day's twenty words with the most distinct posts, with the noun flag."""
-    top = top_k(_word_counts(spark, folder), ["day"], [F.col("post_count").desc(), F.col("word")], 20)
+    top = top_k(_word_counts(spark, folder, stored), ["day"], [F.col("post_count").desc(), F.col("word")], 20)
     tagged = ix.tag_parts_of_speech(top, common.lexicon(spark, folder))
     return tagged.select("day", "rank", "word", "noun", "post_count", "retweet_sum")
 
 
-def unknown_words_daily(spark: SparkSession, folder: str) -> DataFrame:
+def unknown_words_daily(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """Each day's fifty most used words missing from the part-of-speech dictionary."""
-    tagged = ix.tag_parts_of_speech(_word_counts(spark, folder), common.lexicon(spark, folder))
+    tagged = ix.tag_parts_of_speech(_word_counts(spark, folder, stored), common.lexicon(spark, folder))
     unknown = tagged.where(~(F.col("adj") | F.col("adv") | F.col("verb") | F.col("noun")))
     top = top_k(unknown, ["day"], [F.col("post_count").desc(), F.col("word")], 50)
     return top.select("day", "rank", "word", "post_count")
 
 
-def retweet_weighted_words(spark: SparkSession, folder: str) -> DataFrame:
+def retweet_weighted_words(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """Each day's twenty words with the largest retweet totals."""
-    counts = _word_counts(spark, folder).where(F.col("retweet_sum").isNotNull())
+    counts = _word_counts(spark, folder, stored).where(F.col("retweet_sum").isNotNull())
     order = [F.col("retweet_sum").desc(), F.col("post_count").desc(), F.col("word")]
     return top_k(counts, ["day"], order, 20).select("day", "rank", "word", "retweet_sum", "post_count")
 
 
-def word_pos_mix_daily(spark: SparkSession, folder: str) -> DataFrame:
+def word_pos_mix_daily(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """Index words per day and part of speech ('none' for unknown words)."""
-    tagged = ix.tag_parts_of_speech(_word_counts(spark, folder), common.lexicon(spark, folder))
+    tagged = ix.tag_parts_of_speech(_word_counts(spark, folder, stored), common.lexicon(spark, folder))
     none = ~(F.col("adj") | F.col("adv") | F.col("verb") | F.col("noun"))
     labels = F.array_compact(
         F.array(
@@ -87,28 +96,28 @@ def word_pos_mix_daily(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def emerging_words_daily(spark: SparkSession, folder: str) -> DataFrame:
+def emerging_words_daily(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """Words first seen on a day that are already used by at least three posts."""
     # A word has one row a day, so its window stays small.
     first_day = F.min("day").over(Window.partitionBy("word"))
-    counts = _word_counts(spark, folder).withColumn("first_day", first_day)
+    counts = _word_counts(spark, folder, stored).withColumn("first_day", first_day)
     return counts.where(
         (F.col("day") == F.col("first_day")) & (F.col("post_count") >= 3)
     ).select("day", "word", "post_count", "retweet_sum")
 
 
-def sentence_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+def sentence_length_histogram(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """Sentences and distinct posts per day and sentence length in words."""
-    sentences = post_sentences(common.raw(spark, folder))
+    sentences = post_sentences(_raw(spark, folder, stored))
     sized = sentences.select("day", "post_id", F.size(words_col(F.col("sentence"))).alias("words"))
     return sized.groupBy("day", "words").agg(
         F.count(F.lit(1)).alias("sentences"), F.count_distinct("post_id").alias("posts")
     )
 
 
-def hashtag_trend_vs_week(spark: SparkSession, folder: str) -> DataFrame:
+def hashtag_trend_vs_week(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """Daily distinct posts per case-folded tag against its mean over the seven days before."""
-    occ = ix.hashtag_occurrences(common.raw(spark, folder)).withColumn("hashtag", folded(F.col("hashtag")))
+    occ = ix.hashtag_occurrences(_raw(spark, folder, stored)).withColumn("hashtag", folded(F.col("hashtag")))
     daily = occ.groupBy("day", "hashtag").agg(F.count_distinct("post_id").alias("posts"))
     # Rows of one tag are at most one per day, so each window partition is small.
     w = Window.partitionBy("hashtag").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
@@ -122,13 +131,13 @@ def hashtag_trend_vs_week(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def hashtag_cooccurrence_daily(spark: SparkSession, folder: str) -> DataFrame:
+def hashtag_cooccurrence_daily(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """Distinct posts per day carrying each pair of different case-folded tags.
 
     Pairs are formed inside one post's own tag set, which is bounded by the
     length of a post; nothing pairs rows across posts.
     """
-    raw = _dated_raw(spark, folder)
+    raw = _dated_raw(spark, folder, stored)
     tags = F.array_sort(F.array_distinct(F.transform(split_tags_col(F.col("hashtags")), folded)))
     per_post = raw.select("day", "post_id", tags.alias("tags")).where(F.size("tags") >= 2)
     n = F.size("tags")
@@ -147,9 +156,9 @@ def hashtag_cooccurrence_daily(spark: SparkSession, folder: str) -> DataFrame:
     return exploded.groupBy("day", "tag_a", "tag_b").agg(F.count_distinct("post_id").alias("post_count"))
 
 
-def account_activity_daily(spark: SparkSession, folder: str) -> DataFrame:
+def account_activity_daily(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """Rows, distinct posts, retweets and top follower count per account and day."""
-    return _dated_raw(spark, folder).groupBy("day", "screen_name").agg(
+    return _dated_raw(spark, folder, stored).groupBy("day", "screen_name").agg(
         F.count(F.lit(1)).alias("posts"),
         F.count_distinct("post_id").alias("distinct_posts"),
         F.sum("retweets").alias("retweet_sum"),
@@ -157,17 +166,17 @@ def account_activity_daily(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def country_daily_posts(spark: SparkSession, folder: str) -> DataFrame:
+def country_daily_posts(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """Raw rows and distinct accounts per day and upper-cased country."""
-    raw = _dated_raw(spark, folder).withColumn("country", F.nullif(F.upper("country"), F.lit("")))
+    raw = _dated_raw(spark, folder, stored).withColumn("country", F.nullif(F.upper("country"), F.lit("")))
     return raw.groupBy("day", "country").agg(
         F.count(F.lit(1)).alias("posts"), F.count_distinct("screen_name").alias("distinct_accounts")
     )
 
 
-def hour_of_day_profile(spark: SparkSession, folder: str) -> DataFrame:
+def hour_of_day_profile(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """How each time zone's raw posts spread over the 24 UTC hours."""
-    raw = _dated_raw(spark, folder).withColumn("hour", utc_hour(F.col("event_time")))
+    raw = _dated_raw(spark, folder, stored).withColumn("hour", utc_hour(F.col("event_time")))
     counts = raw.groupBy("time_zone", "hour").agg(F.count(F.lit(1)).alias("posts"))
     return with_share(counts, ["time_zone"], "posts").select("time_zone", "hour", "posts", "share")
 
@@ -206,9 +215,9 @@ def language_mix_daily(spark: SparkSession, folder: str) -> DataFrame:
     return with_share(counts, ["day"], "posts").select("day", "lang", "posts", "share")
 
 
-def retweet_marker_share(spark: SparkSession, folder: str) -> DataFrame:
+def retweet_marker_share(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """Per day: raw posts, those with a retweet marker, their share and retweet totals."""
-    raw = _dated_raw(spark, folder).withColumn("is_rt", has_retweet_marker(F.col("text")))
+    raw = _dated_raw(spark, folder, stored).withColumn("is_rt", has_retweet_marker(F.col("text")))
     return raw.groupBy("day").agg(
         F.count(F.lit(1)).alias("posts"),
         F.count(F.when(F.col("is_rt"), True)).alias("retweets"),
@@ -218,18 +227,18 @@ def retweet_marker_share(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def mentioned_accounts_daily(spark: SparkSession, folder: str) -> DataFrame:
+def mentioned_accounts_daily(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """Mentions and distinct mentioning posts per day and mentioned name."""
-    raw = _dated_raw(spark, folder)
+    raw = _dated_raw(spark, folder, stored)
     occ = raw.select("day", "post_id", F.explode(mentions_col(F.col("text"))).alias("mentioned"))
     return occ.groupBy("day", "mentioned").agg(
         F.count(F.lit(1)).alias("mentions"), F.count_distinct("post_id").alias("posts")
     )
 
 
-def hashtag_case_variants(spark: SparkSession, folder: str) -> DataFrame:
+def hashtag_case_variants(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """Tags written in several letter cases, with their spellings and the most used one."""
-    occ = ix.hashtag_occurrences(common.raw(spark, folder)).select("hashtag", "post_id").distinct()
+    occ = ix.hashtag_occurrences(_raw(spark, folder, stored)).select("hashtag", "post_id").distinct()
     occ = occ.withColumn("folded", folded(F.col("hashtag")))
     per_spelling = occ.groupBy("folded", "hashtag").agg(F.count(F.lit(1)).alias("n"))
     spellings = per_spelling.groupBy("folded").agg(
@@ -240,17 +249,17 @@ def hashtag_case_variants(spark: SparkSession, folder: str) -> DataFrame:
     return spellings.join(posts, "folded").select("folded", "variants", "posts", "top_variant")
 
 
-def pattern_by_first_word(spark: SparkSession, folder: str, first: str = "the") -> DataFrame:
+def pattern_by_first_word(spark: SparkSession, folder: str, first: str = "the", stored: DataFrame | None = None) -> DataFrame:
     """The ten most used (second, last) continuations of ``first`` over all days."""
-    occ = ix.pattern_occurrences(post_sentences(common.raw(spark, folder))).where(F.col("first") == F.lit(first))
+    occ = ix.pattern_occurrences(post_sentences(_raw(spark, folder, stored))).where(F.col("first") == F.lit(first))
     counts = ix.inverted_index(occ, ["second", "last"], with_ids=False)
     order = [F.col("post_count").desc(), F.col("second"), F.col("last")]
     return top_k(counts, [], order, 10).select("rank", "second", "last", "post_count", "retweet_sum")
 
 
-def hot_account_share(spark: SparkSession, folder: str) -> DataFrame:
+def hot_account_share(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """Each day's most active account and its share of the day's raw rows."""
-    raw = _dated_raw(spark, folder)
+    raw = _dated_raw(spark, folder, stored)
     per_account = raw.groupBy("day", "screen_name").agg(F.count(F.lit(1)).alias("posts"))
     totals = per_account.groupBy("day").agg(F.sum("posts").alias("total"))
     named = per_account.where(F.col("screen_name").isNotNull())

@@ -27,9 +27,9 @@ def earliest_staged_day(lines: DataFrame) -> dt.date | None:
 
 
 def load_staged_day(
-    spark: SparkSession, folder: str, day: dt.date | None = None, validated: bool = False
+    spark: SparkSession, folder: str, day: dt.date | None = None, validated: bool = False, root: str | None = None
 ) -> DataFrame:
-    """Load the staged files of one day directory into that day of a fresh raw table.
+    """Load the staged files of one day directory into that day of the raw table at ``root``, or of a fresh one.
 
     Every line becomes a row carrying the directory's day (``day`` defaults
     to the earliest directory).  With ``validated`` the lines that fail the
@@ -43,7 +43,7 @@ def load_staged_day(
         bad = st.validate_staged_ids(chosen).select("file_path", "line_no")
         chosen = chosen.join(bad, ["file_path", "line_no"], "left_anti")
     rows = st.parse_staged_lines(chosen).withColumn("day", F.lit(target))
-    root = f"{fresh_dir(spark, 'staged')}/posts_raw"
+    root = root or f"{fresh_dir(spark, 'staged')}/posts_raw"
     append_raw(rows, root, f"staged-{target:%Y%m%d}")
     return read_raw(spark, root, [target]).select(*RAW_COLUMNS, "day")
 

@@ -2,7 +2,7 @@ import datetime as dt
 
 from feedloom.operators.profiles import LEDGER, PROFILE, upsert_profiles
 
-POSTS = "screen_name string, line_id bigint, event_time timestamp, lang string, time_zone string, followers_count bigint, friends_count bigint"
+POSTS = "screen_name string, line_id bigint, received_at timestamp, event_time timestamp, lang string, time_zone string, followers_count bigint, friends_count bigint"
 
 
 def table_of(profiles):
@@ -12,16 +12,17 @@ def table_of(profiles):
 def test_upsert_is_idempotent_and_newest_wins(spark):
     # Made-up author rows: ann posts twice, the later post in a later batch arrives first.
     early = spark.createDataFrame(
-        [("ann", 1, dt.datetime(2024, 3, 1, 10), "en", "London", 10, 1),
-         ("bob", 2, dt.datetime(2024, 3, 1, 11), "de", None, None, 2)], POSTS)
+        [("ann", 1, dt.datetime(2024, 3, 1, 10), dt.datetime(2024, 3, 1, 10), "en", "London", 10, 1),
+         ("bob", 2, dt.datetime(2024, 3, 1, 11), dt.datetime(2024, 3, 1, 11), "de", None, None, 2)], POSTS)
     newer = spark.createDataFrame(
-        [("ann", 3, dt.datetime(2024, 3, 2, 9), "en-gb", "Paris", 12, 1),
-         ("ann", 4, dt.datetime(2024, 3, 2, 9), "fr", "Rome", 13, 1)], POSTS)
+        [("ann", 3, dt.datetime(2024, 3, 2, 9), dt.datetime(2024, 3, 2, 9), "en-gb", "Paris", 12, 1),
+         ("ann", 4, dt.datetime(2024, 3, 2, 9), dt.datetime(2024, 3, 2, 9), "fr", "Rome", 13, 1)], POSTS)
     empty = spark.createDataFrame([], PROFILE), spark.createDataFrame([], LEDGER)
-    once, ledger = upsert_profiles(*empty, newer)
-    once, ledger = upsert_profiles(once, ledger, early)
-    again, ledger2 = upsert_profiles(once, ledger, early)
-    assert table_of(again) == table_of(once)
+    once, first = upsert_profiles(*empty, newer)
+    once, second = upsert_profiles(once, first, early)
+    assert {r["line_id"] for r in second.collect()} == {1, 2}
+    again, third = upsert_profiles(once, first.unionByName(second), early)
+    assert table_of(again) == table_of(once) and third.isEmpty()
     rows = {r["screen_name"]: r for r in once.collect()}
     # Equal event times go to the larger line_id; the late early batch does not overwrite.
     assert rows["ann"]["lang"] == "fr" and rows["ann"]["followers_count"] == 13 and rows["ann"]["posts"] == 3
