@@ -14,16 +14,22 @@ first ``LENGTH`` bytes.  Suffixes are compared in three steps:
    out by them, which sorts one symbol deeper without comparing suffixes again.
    The rounds also give where common prefixes end, so what stays together at
    the full depth is a repeated interval.
+
+A line that stands in many texts with different neighbours gives its anchor a
+distinct segment for nearly every text.  Where these are too many to merge at
+once, they are divided again by longer anchors, at last by whole passages.
+Equal passages still meet, and no group grows with the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.llm.decontamination import broadcast_if_small
@@ -38,35 +44,41 @@ STRIDE = 8  # bytes in a symbol of the transforms; divides LENGTH
 BUCKET_BYTES = 48_000
 SHARD_SEGMENTS = 64
 
+# Anchors with more bytes of distinct segments are divided by anchors of LONGER_K bytes, then of LENGTH bytes.
+ANCHOR_BYTES = 4 * BUCKET_BYTES
+LONGER_K = 128
+PART_BYTES = 500_000  # bytes of segments divided at once
+
 PLACE_BITS = np.uint64(21)
 CHUNK = 1 << 20  # bytes of a long text searched for anchors at once
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _anchor_places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _anchor_places(data: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """(hash of each k-mer, place of the anchor of each passage): the leftmost smallest of a passage's k-mers."""
     h = data.astype(np.uint64) + np.uint64(1)
     width = 1
-    while width < K:
-        h = h[:-width] * MIX + h[width:]
+    while width < k:
+        step = min(width, k - width)  # the halves overlap where k is no power of two
+        h = h[:-step] * MIX + h[step:]
         h ^= h >> np.uint64(31)
-        width *= 2
+        width += step
     h *= MIX
     mask = (np.uint64(1) << PLACE_BITS) - np.uint64(1)
     smallest = (h & ~mask) | np.arange(len(h), dtype=np.uint64)
-    wanted, width = LENGTH - K + 1, 1
+    wanted, width = LENGTH - k + 1, 1
     while 2 * width <= wanted:
         smallest, width = np.minimum(smallest[:-width], smallest[width:]), 2 * width
     smallest = np.minimum(smallest[: len(smallest) - (wanted - width)], smallest[wanted - width :])
     return h, (smallest & mask).astype(np.int64)
 
 
-def segments(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def segments(data: bytes, k: int = K) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(first passage, number of passages, anchor) of each segment of a text."""
     starts, counts, anchors = [], [], []
     for first in range(0, max(len(data) - LENGTH + 1, 0), CHUNK):
-        h, place = _anchor_places(np.frombuffer(data[first : first + CHUNK + LENGTH - 1], np.uint8))
+        h, place = _anchor_places(np.frombuffer(data[first : first + CHUNK + LENGTH - 1], np.uint8), k)
         begin = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
         starts.append(begin + first)
         counts.append(np.diff(np.r_[begin, len(place)]))
@@ -170,12 +182,78 @@ def _merge_bucket(rows: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def _find_parts(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Divide (anchor, segment, copies, content) rows by anchors of ``k`` bytes; parts that are single passages need no content."""
+    from xxhash import xxh3_64_intdigest
+
+    names = ["anchor", "segment", "copies", "start", "part_anchor", "part", "content"]
+    for batch in batches:
+        for low, high in slices(batch.column(3), PART_BYTES):
+            block, rows, contents = batch.slice(low, high - low), [], []
+            for i, data in enumerate(block.column(3).to_pylist()):
+                start, count, anchor = segments(data, k)
+                parts = [data[a:b] for a, b in zip(start.tolist(), (start + count + LENGTH - 1).tolist(), strict=True)]
+                part = np.array([xxh3_64_intdigest(p) for p in parts], np.uint64)
+                rows.append((np.full(len(start), i), start.astype(np.int32), anchor.view(np.int64), part.view(np.int64)))
+                contents += parts
+            owner, *columns = (pa.array(np.concatenate(c)) for c in zip(*rows, strict=True))
+            content = pa.array(contents, pa.binary()) if k < LENGTH else pa.nulls(len(owner), pa.binary())
+            yield pa.RecordBatch.from_arrays([*(block.column(i).take(owner) for i in range(3)), *columns, content], names=names)
+
+
 def _stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def _runs_in_segments(distinct: DataFrame, with_content: Callable[[DataFrame], DataFrame], longer_k: int) -> DataFrame:
+    """(anchor, segment, first, last): the runs of repeated passages in the stored ``distinct`` segments of ``size`` bytes.
+
+    ``with_content`` turns rows of ``distinct`` into (anchor, segment, copies, content).
+    """
+    sizes = distinct.groupBy("anchor").agg(F.sum("size").alias("size"))
+    large = _stored(sizes.where(F.col("size") > ANCHOR_BYTES).select("anchor"), "large-anchors")
+    divided = not large.isEmpty()
+    merged = distinct.join(broadcast_if_small(large), "anchor", "left_anti") if divided else distinct
+    buckets = max(1, (distinct.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES)
+    runs = with_content(merged).groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket")).applyInPandas(
+        _merge_bucket, "anchor long, segment long, first int, last int"
+    )
+    if not divided:
+        return runs
+    return runs.union(_runs_in_parts(with_content(distinct.join(broadcast_if_small(large), "anchor", "left_semi")), longer_k))
+
+
+def _runs_in_parts(strings: DataFrame, k: int) -> DataFrame:
+    """(anchor, segment, first, last) of (anchor, segment, copies, content) rows, found in parts with anchors of ``k`` bytes."""
+    parts = _stored(
+        strings.mapInArrow(
+            partial(_find_parts, k=k),
+            "anchor long, segment long, copies long, start int, part_anchor long, part long, content binary",
+        ),
+        "parts",
+    )
+    own = parts.select(F.col("part_anchor").alias("anchor"), F.col("part").alias("segment"), "copies", "content")
+    if k == LENGTH:  # each part is one passage
+        times = own.groupBy("anchor", "segment").agg(F.sum("copies").alias("copies"))
+        found = times.where("copies > 1").select("anchor", "segment", F.lit(0).alias("first"), F.lit(0).alias("last"))
+    else:
+        shared = own.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor")
+        distinct = own.join(shared, "anchor").groupBy("anchor", "segment").agg(F.sum("copies").alias("copies"), F.first("content").alias("content"))
+        distinct = _stored(distinct.withColumn("size", F.octet_length("content")), "distinct-parts")
+        found = _runs_in_segments(distinct, lambda rows: rows.select("anchor", "segment", "copies", "content"), LENGTH)
+    found = found.withColumnsRenamed({"anchor": "part_anchor", "segment": "part"})
+    runs = parts.join(found, ["part_anchor", "part"]).select(
+        "anchor", "segment", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last")
+    )
+    # Runs that continue each other become one.
+    in_order = Window.partitionBy("anchor", "segment").orderBy("first")
+    begins = F.coalesce(F.col("first") != F.lag("last").over(in_order) + 1, F.lit(True)).cast("int")
+    numbered = runs.withColumn("begins", begins).withColumn("run", F.sum("begins").over(in_order))
+    return numbered.groupBy("anchor", "segment", "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
+
+
 def repeated_runs(texts: DataFrame) -> DataFrame:
     """(text_hash, n_bytes, runs): for each distinct text with repeats, the first and last starts of repeated passages.
 
@@ -196,16 +274,12 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     distinct = _stored(mixed.groupBy("anchor", "segment").agg(F.count("*").alias("copies"), one).select("anchor", "segment", "copies", "at.*"), "distinct-segments")
     hashed = texts.select(F.xxhash64("text").alias("text_hash"), F.octet_length("text").alias("n_bytes"), F.encode("text", "UTF-8").alias("data"))
     content = F.substring("data", F.col("start") + 1, F.col("passages") + (LENGTH - 1))
-    size = distinct.agg(F.sum(F.col("passages") + (LENGTH - 1))).first()[0] or 0
-    buckets = max(1, size // BUCKET_BYTES)
-    strings = (
-        hashed.join(broadcast_if_small(distinct), ["text_hash", "n_bytes"])
-        .select("anchor", "segment", "copies", content.alias("content"))
-        .dropDuplicates(["anchor", "segment"])
-    )
-    verdicts = strings.groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket")).applyInPandas(
-        _merge_bucket, "anchor long, segment long, first int, last int"
-    )
+
+    def with_content(rows: DataFrame) -> DataFrame:
+        joined = hashed.join(broadcast_if_small(rows), ["text_hash", "n_bytes"])
+        return joined.select("anchor", "segment", "copies", content.alias("content")).dropDuplicates(["anchor", "segment"])
+
+    verdicts = _runs_in_segments(distinct.withColumn("size", F.col("passages") + (LENGTH - 1)), with_content, LONGER_K)
     merged = mixed.join(verdicts, ["anchor", "segment"]).select(
         "text_hash", "n_bytes", (F.col("start") + F.col("first")).alias("a"), (F.col("start") + F.col("last")).alias("b")
     )
