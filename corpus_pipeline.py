@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm import decontamination, language, packing, repeats, simhash
+from feedloom.operators.graph import checkpointed
 from feedloom.session import fresh_dir
 
 
@@ -25,13 +26,19 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the smallest id.
+    """Keep one row of each group of near duplicates: the one with the smallest id, or any if none has an id.
 
-    Rows without an id cannot be told apart from their group, so they stay.
+    Ids may repeat or be missing, so a row is known by its id and a hash of all
+    its values.  Only rows equal in everything share that key.
     """
-    groups = simhash.near_duplicate_groups(docs)
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    named = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64(*docs.columns).alias("hash"))
+    keyed = docs.withColumn("row", named)
+    groups = simhash.near_duplicate_groups(keyed, key="row")
+    rows = groups.groupBy("row").agg(F.count("*").alias("copies"), F.first("component_id").alias("kept"))
+    others = checkpointed(rows.where("row != kept or copies > 1").select("row", (F.col("row") == F.col("kept")).alias("first")))
+    single = keyed.join(others, "row", "left_anti")
+    copied = keyed.join(others.where("first"), "row", "left_semi").dropDuplicates(["row"])
+    return single.select(docs.columns).union(copied.select(docs.columns))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,8 +51,10 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain an item of the table ``benchmark``."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    leaks = decontamination.find_test_items(docs, items).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    # Leaks are known by their text, since ids may repeat or be missing.
+    keyed = docs.withColumn("text_hash", F.xxhash64("text"))
+    leaks = decontamination.find_test_items(keyed, items, key="text_hash").select("text_hash").distinct()
+    return keyed.join(leaks, "text_hash", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,7 +1,32 @@
 """The corpus pipeline keeps clean documents and acts on the rest."""
 
+import random
+
 import corpus_pipeline
 
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def made_up_text(rng):
+    return " ".join("".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(60))
+
+
+def test_rows_with_repeated_or_missing_ids_are_judged_one_by_one(spark, scratch):
+    rng = random.Random(6)
+    a, b, c, d, e, item = (made_up_text(rng) for _ in range(6))
+    # Repeated rows, copies without an id, and different texts under one id.
+    rows = [(1, a), (1, a), (None, b), (None, b), (2, c), (3, c), (3, d), (None, e), (5, e)]
+    docs = spark.createDataFrame([(i, t, "x", "y", len(t)) for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch).collect()
+    assert sorted((r.text, r.doc_id) for r in kept if r.text != b) == sorted([(a, 1), (c, 2), (d, 3), (e, 5)])
+    assert [r.doc_id for r in kept if r.text == b] == [None]
+
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(1, a), (1, f"{b} {item}"), (None, f"{c} {item}"), (None, d)]
+    docs = spark.createDataFrame([(i, t, "x", "y", len(t)) for i, t in rows], SCHEMA)
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch).collect()
+    assert {(r.doc_id, r.text) for r in clean} == {(1, a), (None, d)}
+
 
 def test_stages_on_the_smallest_tables(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
