@@ -41,7 +41,10 @@ def _doubled(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchors(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hash, place) of every closed syncmer; a text shorter than a k-mer counts as one, an empty one has none."""
+    """(hash, place) of every closed syncmer; a text shorter than a k-mer counts as one, an empty one has none.
+
+    A short text can lack closed syncmers; its k-mer with the smallest hash then takes their place.
+    """
     if not len(codes):
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     if len(codes) < K:
@@ -56,6 +59,10 @@ def anchors(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     smallest = np.minimum(smallest[:-4], smallest[4:])
     smallest = np.minimum(smallest[:-1], smallest[1:])
     places = np.flatnonzero((h[: len(smallest)] == smallest) | (h[inner - 1 :] == smallest))
+    if not len(places):
+        values = _mixed(h[: len(smallest)] * MIX + h[K - S :])
+        places = np.array([values.argmin()])
+        return values[places], places
     return _mixed(h[places] * MIX + h[places + K - S]), places
 
 
