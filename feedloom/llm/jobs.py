@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm import decontamination, language, packing, pages, repeats, simhash, syncmers, token_counts, toxicity
+from feedloom.llm import decontamination, language, language_model, packing, pages, repeats, simhash, syncmers, token_counts, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +79,10 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, fingerprint, component_id): groups of documents whose SimHash fingerprints link them."""
     return simhash.near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of every document, by a language model learnt from the others of seven folds."""
+    held_out = F.coalesce(fold(7) == 2, F.lit(False))
+    rows = _table(spark, folder, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    return language_model.score_texts(rows, language_model.fit(rows.where("not held_out")))
