@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm import decontamination, language, language_model, packing, pages, repeats, simhash, syncmers, token_counts, toxicity
+from feedloom.llm import alignment, decontamination, filter_audit, language, language_model, packing, pages, repeats, simhash, syncmers, token_counts, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -86,3 +86,20 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(fold(7) == 2, F.lit(False))
     rows = _table(spark, folder, "documents").select("doc_id", held_out.alias("held_out"), "text")
     return language_model.score_texts(rows, language_model.fit(rows.where("not held_out")))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut every document, aligned, and how usual the id pairs they link are in the corpus."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    aligned = alignment.align_tokens(documents, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    linked = alignment.link_statistics(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return linked.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from ``documents`` at each step of every order, for each language."""
+    failed = filter_audit.failures(_table(spark, folder, "documents"), keep=("lang",))
+    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("bad"))
+    marked = failed.join(labels, "doc_id", "left").withColumn("lang", F.coalesce("lang", F.lit("")))
+    return filter_audit.interactions(marked, "lang", "good", "bad")

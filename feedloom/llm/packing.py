@@ -10,8 +10,9 @@ each group is packed on its own; what a group wastes does not grow with the data
 
 from __future__ import annotations
 
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -29,6 +30,10 @@ END = 0  # closes every document
 # How the byte-level tokenizer splits a text before merging.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# White space in a row that the fast encoder's split pattern can't take in.
+LONG_SPACE = 100_000
+LONG_SPACES = re.compile(r"\s{%d}" % LONG_SPACE)
+
 # Expected pieces in a group that is packed together.
 GROUP_PIECES = 50_000
 
@@ -58,16 +63,39 @@ def load_encoding(tokenizer_file: str):
     return tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encoder(tokenizer_file: str, special: bool) -> Callable[[str], np.ndarray]:
+    """A function from a text to its ids in a byte-level BPE, as unsigned 32-bit numbers.
+
+    With ``special``, strings of special tokens become those tokens, as in the
+    tokenizer that the file describes; otherwise they are ordinary text.  Texts
+    with very long white space go to the ``tokenizers`` library, which is slower.
+    """
+    encoding, allowed = load_encoding(tokenizer_file), "all" if special else set()
+    patient = None
+
+    def encode(text: str) -> np.ndarray:
+        nonlocal patient
+        if len(text) >= LONG_SPACE and LONG_SPACES.search(text):
+            if patient is None:
+                from tokenizers import Tokenizer
+
+                patient = Tokenizer.from_file(tokenizer_file)
+                patient.encode_special_tokens = not special
+            return np.array(patient.encode(text, add_special_tokens=False).ids, "<u4")
+        return encoding.encode_to_numpy(text, allowed_special=allowed, disallowed_special=()).astype("<u4")
+
+    return encode
+
+
 def _cut(batches: Iterator[pa.RecordBatch], tokenizer_file: str, length: int) -> Iterator[pa.RecordBatch]:
-    encoding = load_encoding(tokenizer_file)
+    encode = encoder(tokenizer_file, special=True)
     end = np.array([END], "<u4").tobytes()
     for batch in batches:
         for first, last in slices(batch.column(1)):
             block = batch.slice(first, last - first)
             rows, pieces = [], []
             for row, text in enumerate(block.column(1).to_pylist()):
-                # Strings of special tokens become those tokens, as in the tokenizer the file describes.
-                ids = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
+                ids = encode(text or "").tobytes() + end
                 total = len(ids) // 4
                 start, stop = 0, total % length or length
                 number = 0
