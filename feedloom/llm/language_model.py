@@ -107,18 +107,18 @@ def _rows(last: np.ndarray, second: np.ndarray, within: np.ndarray | int) -> np.
     return (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - ROW_BITS)).astype(np.int64)
 
 
-def _softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def _exponentials(weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A softmax layer's exponentials and their sum at each place."""
     z = weights.take(rows[0], axis=0)
     for row in rows[1:]:
         z += weights.take(row, axis=0)
     z -= z.max(axis=1, keepdims=True)
     np.exp(z, out=z)
-    z /= z.sum(axis=1, keepdims=True)
-    return z
+    return z, z.sum(axis=1)
 
 
 def _choices(groups: np.ndarray, back: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """For each batch of places and each of the two choices: the places, the features' rows, and what was chosen."""
+    """For each batch of places, a class is chosen and then a group within it: the places, the features' rows, the choice."""
     for at in range(0, len(groups), BATCH):
         part = slice(at, at + BATCH)
         kind, member = groups[part] % CLASSES, groups[part] // CLASSES
@@ -131,7 +131,8 @@ def log_probabilities(weights: np.ndarray, groups: np.ndarray, back: tuple[np.nd
     """log10 of the probability of each group after its context."""
     out = np.zeros(len(groups))
     for part, rows, chosen in _choices(groups, back):
-        out[part] += np.log10(_softmax(weights, rows)[np.arange(len(chosen)), chosen])
+        z, total = _exponentials(weights, rows)
+        out[part] += np.log10(z[np.arange(len(chosen)), chosen] / total)
     return out
 
 
@@ -143,11 +144,15 @@ def update(weights: np.ndarray, met: np.ndarray, groups: np.ndarray, back: tuple
     """
     flat, column = weights.reshape(-1), np.arange(CLASSES)
     for _, rows, chosen in _choices(groups, back):
-        error = _softmax(weights, rows)
+        error, total = _exponentials(weights, rows)
+        error /= total[:, None]
         error[np.arange(len(chosen)), chosen] -= 1
         np.add.at(met, rows.ravel(), np.float32(1))
         step = 1 / (STEP_FLOOR + STEP_DECAY * met[rows])
-        for row, size in zip(rows, step, strict=True):
+        # The first feature has few rows, so its errors are summed before they are applied.
+        few, which = np.unique(rows[0], return_inverse=True)
+        weights[few] -= (which == np.arange(len(few))[:, None]).astype(np.float32) @ (error * step[0][:, None])
+        for row, size in zip(rows[1:], step[1:], strict=True):
             np.subtract.at(flat, (row[:, None] * CLASSES + column).ravel(), (error * size[:, None]).ravel())
 
 
@@ -194,6 +199,19 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([total.astype(np.float32).tobytes()], pa.binary())], names=["at", "total"])
 
 
+def most_frequent(counts: DataFrame, most: int) -> dict[bytes, int]:
+    """At most ``most`` words with their counts, all more frequent than any other word, by falling count."""
+    level = F.floor(F.log2("n") * 16)  # at most a thousand levels
+    least = total = None
+    for r in sorted(counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).collect(), reverse=True):
+        total = (total or 0) + r.words
+        if total > most:
+            break
+        least = r.level
+    rows = counts.where(level >= least).collect() if least is not None else []
+    return {bytes(r.word): r.n for r in sorted(rows, key=lambda r: (-r.n, r.word))}
+
+
 def fit(texts: DataFrame, text: str = "text") -> LanguageModel:
     """Count the words of all ``texts`` and train the weights on them; a null text counts as empty.
 
@@ -202,8 +220,7 @@ def fit(texts: DataFrame, text: str = "text") -> LanguageModel:
     ship_package(texts.sparkSession)
     source = texts.select(F.col(f"`{text}`").alias("text"))
     counts = checkpointed(source.mapInArrow(_count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    top = counts.orderBy(F.desc("n"), "word").limit(LISTED).collect()
-    listed = {bytes(r.word): r.n for r in top}
+    listed = most_frequent(counts, LISTED)
     sizes = np.ones(SINGLE + ENDINGS)
     tokens_seen = words = 0
     by_ending = F.crc32(F.substring("word", -3, 3)) % ENDINGS
