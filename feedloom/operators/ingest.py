@@ -62,9 +62,9 @@ def flatten_posts(df: DataFrame) -> DataFrame:
 
     Posts without text are dropped.  Every string has line feeds turned into
     spaces; time_zone also loses its tabs.  Counters are kept as given.
-    Other input columns (line_id, received_at, created_at) are carried along.
+    Other input columns (line_id, post_key, received_at, created_at) are carried along.
     """
-    carried = [c for c in ("line_id", "received_at", "created_at") if c in df.columns]
+    carried = [c for c in ("line_id", "post_key", "received_at", "created_at") if c in df.columns]
     return df.where(F.col("text").isNotNull()).select(
         *carried,
         line_feeds_to_spaces(F.col("user.screen_name")).alias("screen_name"),

@@ -17,6 +17,7 @@ from feedloom.functions.text import clean_text_col, has_retweet_marker, mentions
 
 LANGUAGE_FEATURES = 1 << 15
 POPULARITY_FEATURES = 1 << 16
+POPULARITY_COLUMNS = ["is_retweet", "log_followers", "log_friends", "no_followers"]  # beside the hashed tokens
 
 
 def language_label(lang_col):
@@ -97,17 +98,17 @@ def popularity_features(df: DataFrame) -> DataFrame:
 
 
 def fit_popularity_model(train: DataFrame, label: str = "label") -> PipelineModel:
-    """Logistic regression on hashed tokens and scaled author counts."""
+    """Logistic regression on hashed tokens and scaled author counts, from rows with ``popularity_features``."""
     tf = HashingTF(inputCol="tokens", outputCol="token_features", numFeatures=POPULARITY_FEATURES)
     assemble = VectorAssembler(
-        inputCols=["token_features", "is_retweet", "log_followers", "log_friends", "no_followers"],
+        inputCols=["token_features", *POPULARITY_COLUMNS],
         outputCol="features",
     )
     lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.01, elasticNetParam=0.0)
-    return Pipeline(stages=[tf, assemble, lr]).fit(popularity_features(train))
+    return Pipeline(stages=[tf, assemble, lr]).fit(train)
 
 
 def score_popularity(model: PipelineModel, posts: DataFrame) -> DataFrame:
-    """Add ``score``: the model's probability that a post is popular."""
-    scored = model.transform(popularity_features(posts))
+    """Add ``score``, the model's probability that a post is popular, to rows with ``popularity_features``."""
+    scored = model.transform(posts)
     return scored.withColumn("score", vector_to_array(F.col("probability"))[1])

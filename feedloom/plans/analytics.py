@@ -10,9 +10,11 @@ from feedloom.operators import approx, graph, profiles
 from feedloom.operators import index as ix
 from feedloom.operators.ingest import distinct_lines, spread_lines, with_event_time
 from feedloom.operators.models import (
+    POPULARITY_COLUMNS,
     fit_language_model,
     fit_popularity_model,
     language_label,
+    popularity_features,
     predict_language,
     score_popularity,
 )
@@ -152,6 +154,8 @@ def text_language_model(spark: SparkSession, folder: str) -> DataFrame:
 def retweet_popularity_model(spark: SparkSession, folder: str) -> DataFrame:
     """Score held-out raw posts by how likely they reach ten or more retweets."""
     raw = common.raw(spark, folder).where(F.col("retweets").isNotNull())
-    labelled = raw.withColumn("label", (F.col("retweets") >= 10).cast("double"))
+    # Training passes over the features many times: written once, they come from a plan of their own.
+    features = popularity_features(raw.withColumn("label", (F.col("retweets") >= 10).cast("double")))
+    labelled = graph.checkpointed(features.select("line_id", "label", "tokens", *POPULARITY_COLUMNS))
     model = fit_popularity_model(labelled.where(~held_out()))
     return score_popularity(model, labelled.where(held_out())).select("line_id", "score")

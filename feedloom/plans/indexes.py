@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from feedloom import schemas
 from feedloom.functions.text import split_tags_col
 from feedloom.functions.timefmt import utc_instant, week_start
 from feedloom.operators import index as ix
+from feedloom.operators import search
 from feedloom.operators.text import post_sentences
 from feedloom.plans import common
 from feedloom.plans.daily import backfill_days, run_daily_job
@@ -19,22 +19,16 @@ from feedloom.plans.posts import batch_id_for
 from feedloom.session import fresh_dir
 from feedloom.sources.tables import (
     append_raw,
-    create_database,
     export_tsv,
+    fresh_database,
     publish_days,
     read_raw,
     read_tsv_export,
 )
 
 
-def _database(spark: SparkSession, name: str) -> str:
-    """A fresh catalog database for one run of a job."""
-    db = f"feedloom_{name}_{uuid.uuid4().hex[:10]}"
-    return create_database(spark, db, fresh_dir(spark, db))
-
-
 def _publish(spark: SparkSession, df: DataFrame, table: str, name: str) -> DataFrame:
-    db = _database(spark, name)
+    db = fresh_database(spark, name)
     fq = f"{db}.{table}"
     publish_days(spark, df, fq, schemas.DERIVED_TABLES[table], count=False)
     return spark.table(fq)
@@ -79,7 +73,7 @@ def daily_hashtag_index(spark: SparkSession, folder: str) -> DataFrame:
 def daily_build_all(spark: SparkSession, folder: str, days: list[dt.date] | None = None) -> DataFrame:
     """Ingest, then run the daily job for every day present; rows per (table, day)."""
     raw = _ingested_raw(spark, folder)
-    db = _database(spark, "daily")
+    db = fresh_database(spark, "daily")
     return run_daily_job(spark, raw, common.lexicon(spark, folder), db, days=days)
 
 
@@ -88,7 +82,7 @@ def backfill_day_range(
 ) -> DataFrame:
     """Build the four tables for every day from ``first`` to ``last`` in one run."""
     raw = _ingested_raw(spark, folder)
-    db = _database(spark, "backfill")
+    db = fresh_database(spark, "backfill")
     lo, hi = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
     return backfill_days(spark, raw, common.lexicon(spark, folder), db, lo, hi)
 
@@ -96,7 +90,7 @@ def backfill_day_range(
 def publish_derived_day(spark: SparkSession, folder: str, day: str = "2024-03-15") -> DataFrame:
     """Publish one day of the hashtag index twice in a row; return that day from the catalog."""
     target = dt.date.fromisoformat(day)
-    db = _database(spark, "publish")
+    db = fresh_database(spark, "publish")
     table = f"{db}.hashtag_index"
     raw = common.raw(spark, folder).where(F.col("day") == F.lit(target))
     for _ in range(2):
@@ -182,9 +176,18 @@ def refresh_late_days(spark: SparkSession, folder: str, cutoff: str = "2024-03-2
     root = f"{fresh_dir(spark, 'raw')}/posts_raw"
     append_raw(rows.where(F.col("received_at") < limit), root, "before-cutoff")
     lexicon = common.lexicon(spark, folder)
-    db = _database(spark, "refresh")
+    db = fresh_database(spark, "refresh")
     run_daily_job(spark, read_raw(spark, root), lexicon, db)
     new_rows = rows.where(F.col("received_at") >= limit)
     touched = refresh_days(spark, root, new_rows, lexicon, db, "since-cutoff")
     raw = read_raw(spark, root)
     return raw.where(F.col("day").isin(touched)).groupBy("day").agg(F.count(F.lit(1)).alias("raw_rows"))
+
+
+def ranked_post_search(spark: SparkSession, folder: str, posts: int = 20) -> DataFrame:
+    """Store an index of word frequencies, and find in it the posts that best match each active tracked term."""
+    stored = f"{fresh_dir(spark, 'search')}/word_frequencies"
+    # Sorted by word, so that a search reads only the parts that hold its words.
+    search.word_frequencies(common.raw(spark, folder)).repartitionByRange("word").sortWithinPartitions("word").write.parquet(stored)
+    queries = search.query_words(common.tracked_terms(spark, folder).where("active"), "term_id", "term")
+    return search.ranked_search(spark.read.parquet(stored), queries, "term_id", posts)

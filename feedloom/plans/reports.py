@@ -17,6 +17,7 @@ from feedloom.operators.ingest import distinct_lines, spread_lines, with_event_t
 from feedloom.operators.reports import folded, top_k, with_share
 from feedloom.operators.terms import active_terms, match_terms
 from feedloom.operators.text import post_sentences
+from feedloom.operators import topics
 from feedloom.plans import common
 from feedloom.schemas import PARTS_OF_SPEECH
 
@@ -279,3 +280,8 @@ def tracked_term_hits_daily(spark: SparkSession, folder: str) -> DataFrame:
     )
     names = active_terms(terms).select("term_id").join(terms.select("term_id", "term"), "term_id")
     return hits.join(names, "term_id").select("day", "term_id", "term", "posts", "accounts")
+
+
+def hashtag_topic_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words most characteristic of each hashtag's posts."""
+    return topics.hashtag_topic_words(common.raw(spark, folder))

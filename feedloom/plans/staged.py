@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.plans import common
-from feedloom.schemas import RAW_COLUMNS
+from feedloom.plans.daily import run_daily_job
+from feedloom.schemas import RAW_COLUMNS, STAGED_RAW
 from feedloom.session import fresh_dir
 from feedloom.sources import staged as st
-from feedloom.sources.tables import append_raw, read_raw
+from feedloom.sources.tables import append_raw, fresh_database, read_raw
 
 
 def read_staged_tsv(spark: SparkSession, folder: str, days: list[dt.date] | None = None) -> DataFrame:
@@ -34,10 +35,12 @@ def load_staged_day(
     Every line becomes a row carrying the directory's day (``day`` defaults
     to the earliest directory).  With ``validated`` the lines that fail the
     id check are kept out.  The batch id names the directory, so loading it
-    again replaces its rows instead of adding to them.
+    again replaces its rows instead of adding to them.  Without lines the result is empty.
     """
     lines = common.staged_files(spark, folder)
     target = day or earliest_staged_day(lines)
+    if target is None:
+        return spark.createDataFrame([], STAGED_RAW)
     chosen = st.select_day_dirs(lines, [target])
     if validated:
         bad = st.validate_staged_ids(chosen).select("file_path", "line_no")
@@ -51,3 +54,19 @@ def load_staged_day(
 def validate_staged_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Staged lines that are short or whose stored id does not match their content."""
     return st.validate_staged_ids(common.staged_files(spark, folder))
+
+
+def redate_staged_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load all staged lines under the day they were written, then build the day tables from them.
+
+    The lines go into the raw table at ``root``, or into a fresh one.  Returns
+    (file_path, line_no, post_id, filed_day, day) for every line.
+    """
+    stored = fresh_dir(spark, "redated")
+    st.written_days(common.staged_files(spark, folder)).write.parquet(f"{stored}/lines")
+    dated = spark.read.parquet(f"{stored}/lines")
+    root = root or f"{stored}/posts_raw"
+    append_raw(st.parse_staged_lines(dated, day="day"), root, "staged-history")
+    run_daily_job(spark, read_raw(spark, root), common.lexicon(spark, folder), fresh_database(spark, "redated"))
+    post_id = F.nullif(F.substring_index("line", "\t", 1), F.lit(""))
+    return dated.select("file_path", "line_no", post_id.alias("post_id"), "filed_day", "day")

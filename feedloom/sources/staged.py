@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -33,8 +33,8 @@ def _field(parts: Column, i: int) -> Column:
     return F.nullif(F.get(parts, i), F.lit(""))
 
 
-def parse_staged_lines(df: DataFrame, line: str = "line", path: str = "file_path") -> DataFrame:
-    """Typed raw rows from staged lines; day is the date of the file's directory.
+def parse_staged_lines(df: DataFrame, line: str = "line", path: str = "file_path", day: str | None = None) -> DataFrame:
+    """Typed raw rows from staged lines; day is the column ``day``, or else the date of the file's directory.
 
     Missing and empty fields are null.  Numbers that are not integers (such as
     '100+') are null.  The time of day is left-padded with zeros to six digits.
@@ -52,7 +52,7 @@ def parse_staged_lines(df: DataFrame, line: str = "line", path: str = "file_path
         _field(parts, 7).alias("hashtags"),
         _field(parts, 8).try_cast("int").alias("retweets"),
         _field(parts, 9).alias("text"),
-        staged_dir_day(F.col(path)).alias("day"),
+        (F.col(day) if day else staged_dir_day(F.col(path))).alias("day"),
     )
 
 
@@ -91,3 +91,44 @@ def validate_staged_ids(df: DataFrame) -> DataFrame:
     )
     return df.select("file_path", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull())
 
+
+
+# Lines of a file that are dated in one task.
+BLOCK_LINES = 10_000
+HALF_DAY = 12 * 3600
+
+
+def written_days(df: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """``df`` (file_path, line_no, line) with ``filed_day`` and ``day``, the day each line was written.
+
+    A file lies under the day of its last line, but its first lines may be
+    older, and lines hold only a time of day.  Going backwards, a time over
+    twelve hours later than the next one belongs to the day before it, and a
+    time over twelve hours earlier to the day after.  A line without a valid
+    time has the day of the next line with one.
+
+    Each step needs only the next time, so a file is dated in blocks of lines:
+    steps are added up within each block, and the sums of all later blocks
+    follow.  A very long file thus spreads over many tasks.
+    """
+    digits = F.regexp_extract(F.get(F.split("line", "\t"), 5), r"\A[0-9]{1,6}\z", 0)
+    padded = F.when(digits != "", F.lpad(digits, 6, "0"))
+    hour, minute, second = (F.substring(padded, i, 2).cast("int") for i in (1, 3, 5))
+    time = F.when((hour < 24) & (minute < 60) & (second < 60), hour * 3600 + minute * 60 + second)
+    lines = df.withColumns({"_block": F.floor(F.col("line_no") / block_lines), "_time": time})
+    within = Window.partitionBy("file_path", "_block").orderBy(F.desc("line_no"))
+    later = Window.partitionBy("file_path").orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
+
+    first_times = lines.groupBy("file_path", "_block").agg(F.min_by("_time", F.when(F.col("_time").isNotNull(), F.col("line_no"))).alias("_first"))
+    after = first_times.select("file_path", "_block", F.last("_first", ignorenulls=True).over(later).alias("_after"))
+    following = F.last("_time", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, -1))
+    ahead = F.col("_time") - F.coalesce(following, F.col("_after"))
+    step = F.when(ahead > HALF_DAY, -1).when(ahead < -HALF_DAY, 1).otherwise(0)
+    stepped = lines.join(after, ["file_path", "_block"]).withColumn("_step", step)
+
+    sums = stepped.groupBy("file_path", "_block").agg(F.sum("_step").alias("_sum"))
+    behind = sums.select("file_path", "_block", F.coalesce(F.sum("_sum").over(later), F.lit(0)).alias("_behind"))
+    own = F.sum("_step").over(within.rowsBetween(Window.unboundedPreceding, 0))
+    dated = stepped.withColumn("_own", own).join(behind, ["file_path", "_block"])
+    filed = staged_dir_day(F.col("file_path"))
+    return dated.select(*df.columns, filed.alias("filed_day"), F.date_add(filed, (F.col("_own") + F.col("_behind")).cast("int")).alias("day"))

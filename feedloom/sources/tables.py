@@ -9,13 +9,15 @@ earlier batches are never touched.  Readers drop the batch column.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedloom import schemas
+from feedloom.session import fresh_dir
 
 BATCH_COLUMN = "batch"
 RAW_ROWS_PER_FILE = 10_000
@@ -100,6 +102,12 @@ def create_database(spark: SparkSession, name: str, location: str) -> str:
     return name
 
 
+def fresh_database(spark: SparkSession, name: str) -> str:
+    """A new catalog database for one run of a job, in the shared folder."""
+    db = f"feedloom_{name}_{uuid.uuid4().hex[:10]}"
+    return create_database(spark, db, fresh_dir(spark, db))
+
+
 def ensure_day_table(spark: SparkSession, table: str, schema: T.StructType) -> None:
     """Create a Parquet table partitioned by day, unless it exists."""
     cols = ", ".join(
@@ -111,8 +119,18 @@ def ensure_day_table(spark: SparkSession, table: str, schema: T.StructType) -> N
     )
 
 
-def _day_literal(day: dt.date) -> str:
-    return f"DATE'{day.isoformat()}'"
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"  # names the partition of rows without a day
+
+
+def _day_literal(day: dt.date | None) -> str:
+    return f"DATE'{day.isoformat()}'" if day else "null"
+
+
+def in_days(days: Iterable[dt.date | None]) -> Column:
+    """Whether a row's day is among ``days``; None stands for rows without one."""
+    days = list(days)
+    dated = F.coalesce(F.col("day").isin([d for d in days if d]), F.lit(False))
+    return dated | F.col("day").isNull() if None in days else dated
 
 
 def publish_days(
@@ -120,7 +138,7 @@ def publish_days(
     df: DataFrame,
     table: str,
     schema: T.StructType,
-    days: Sequence[dt.date] | None = None,
+    days: Sequence[dt.date | None] | None = None,
     count: bool = True,
 ) -> dict[dt.date, int]:
     """Publish the day partitions of ``df`` into a catalog table and return rows per day.
@@ -137,7 +155,7 @@ def publish_days(
     """
     ensure_day_table(spark, table, schema)
     written = Observation()
-    observed = df.observe(written, F.collect_set(F.col("day").cast("string")).alias("days")) if days else df
+    observed = df.observe(written, F.collect_set(F.coalesce(F.col("day").cast("string"), F.lit(NO_DAY))).alias("days")) if days else df
     ordered = by_day(observed.select(*[f.name for f in schema.fields if f.name != "day"], "day"))
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -148,7 +166,8 @@ def publish_days(
     if days:
         present = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
         new = set(written.get["days"] or [])
-        stale = [d for d in days if d.isoformat() not in new and f"day={d.isoformat()}" in present]
+        names = {d: d.isoformat() if d else NO_DAY for d in days}
+        stale = [d for d, name in names.items() if name not in new and f"day={name}" in present]
         if stale:
             specs = ", ".join(f"PARTITION (day={_day_literal(d)})" for d in stale)
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
@@ -162,7 +181,7 @@ def table_day_counts(spark: SparkSession, table: str, days: Sequence[dt.date] |
     """Rows per day of a catalog table, optionally for chosen days only."""
     df = spark.table(table)
     if days is not None:
-        df = df.where(F.col("day").isin(list(days)))
+        df = df.where(in_days(days))
     return df.groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
 
 
