@@ -27,7 +27,12 @@ FILTERS = 8  # of each width
 TRAINING_TEXTS = 3000
 WINDOWS_PER_TEXT = 1
 
-LETTER = re.compile(r"[^\W\d_]")
+# Letters, and numerals such as ½ or Ⅷ.
+MAYBE_LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    return any(c[0].isalpha() for c in MAYBE_LETTER.finditer(text))
 
 
 @dataclass
@@ -155,7 +160,7 @@ def _predictor(net: ByteNetwork):
     table = _pair_table(net)
 
     def predict(texts: list[str | None]) -> list:
-        encoded = [t.encode() if t and LETTER.search(t) else b"" for t in texts]
+        encoded = [t.encode() if t and has_letter(t) else b"" for t in texts]
         x, rows, sizes = windows(encoded)
         total = np.zeros((len(texts), len(net.languages)))
         np.add.at(total, rows, probabilities(net, table, x) * sizes[:, None])

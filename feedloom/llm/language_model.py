@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.texts import map_texts, slices
+from feedloom.llm.texts import map_texts, most_frequent, slices
 from feedloom.operators.graph import checkpointed
 from feedloom.session import ship_package
 
@@ -199,19 +199,6 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([total.astype(np.float32).tobytes()], pa.binary())], names=["at", "total"])
 
 
-def most_frequent(counts: DataFrame, most: int) -> dict[bytes, int]:
-    """At most ``most`` words with their counts, all more frequent than any other word, by falling count."""
-    level = F.floor(F.log2("n") * 16)  # at most a thousand levels
-    least = total = None
-    for r in sorted(counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).collect(), reverse=True):
-        total = (total or 0) + r.words
-        if total > most:
-            break
-        least = r.level
-    rows = counts.where(level >= least).collect() if least is not None else []
-    return {bytes(r.word): r.n for r in sorted(rows, key=lambda r: (-r.n, r.word))}
-
-
 def fit(texts: DataFrame, text: str = "text") -> LanguageModel:
     """Count the words of all ``texts`` and train the weights on them; a null text counts as empty.
 
@@ -220,7 +207,7 @@ def fit(texts: DataFrame, text: str = "text") -> LanguageModel:
     ship_package(texts.sparkSession)
     source = texts.select(F.col(f"`{text}`").alias("text"))
     counts = checkpointed(source.mapInArrow(_count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    listed = most_frequent(counts, LISTED)
+    listed = {bytes(r.word): r.n for r in most_frequent(counts, LISTED)}
     sizes = np.ones(SINGLE + ENDINGS)
     tokens_seen = words = 0
     by_ending = F.crc32(F.substring("word", -3, 3)) % ENDINGS

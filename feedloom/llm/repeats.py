@@ -31,6 +31,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedloom.llm.decontamination import broadcast_if_small
 from feedloom.llm.texts import slices
@@ -330,7 +331,7 @@ def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
     runs = runs.withColumnsRenamed({"text_hash": "_hash", "n_bytes": "_size", "runs": "_runs"})
     joined = plain.withColumns({"_hash": F.xxhash64(text), "_size": F.octet_length(text)}).join(runs, ["_hash", "_size"], "left")
     kept = [*plain.columns, *added]
-    kinds = {f.name: f.dataType.simpleString() for f in plain.schema} | dict.fromkeys(added, "long") | {"kept_sha256": "string"}
+    results = StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     return joined.drop("_hash", "_size").mapInArrow(
-        lambda batches: _cut_texts(batches, kept, text), ", ".join(f"`{c}` {kinds[c]}" for c in kept)
+        lambda batches: _cut_texts(batches, kept, text), StructType([*plain.schema.fields, *results.fields])
     )

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,6 +36,23 @@ def bounded_sample(df: DataFrame, spread: Column, rows: int) -> DataFrame:
     return df.where(spread <= F.lit(smallest))
 
 
+def most_frequent(counts: DataFrame, most: int) -> list[Row]:
+    """At most ``most`` rows of ``counts`` (word, n, ...), all more frequent than any other row, by falling ``n``.
+
+    Tasks can know these words by heart.  Any other word is rare, so a join on
+    the rest meets no hot key.
+    """
+    level = F.floor(F.log2("n") * 16)  # at most a thousand levels
+    least, total = None, 0
+    for r in sorted(counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).collect(), reverse=True):
+        total += r.words
+        if total > most:
+            break
+        least = r.level
+    rows = counts.where(level >= least).collect() if least is not None else []
+    return sorted(rows, key=lambda r: (-r.n, r.word))
+
+
 def map_texts(
     df: DataFrame,
     text: str,

@@ -1,29 +1,34 @@
 """Count tokens without tokenizing whole texts.
 
 A sentencepiece BPE model whose pieces never continue past a word start gives
-every word the same pieces wherever it stands.  A text is split into these
-pre-tokens, each distinct one is tokenized once, and a text's count is the sum
-over its pre-tokens.  No list of token ids is ever built.
+every word the same pieces wherever it stands.  The distinct pre-tokens of the
+corpus are collected in a table and tokenized once each.  A text's count is the
+sum of their piece numbers over its own pre-token frequencies.  No list of token
+ids is ever built.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from feedloom.llm.texts import map_texts
+from feedloom.llm.texts import map_texts, most_frequent, slices
+from feedloom.operators.graph import checkpointed
+from feedloom.session import ship_package
 
 MARK = "▁"  # stands for a space inside pieces, and may stand in a text itself
 
-# Distinct pre-tokens a worker remembers; beyond it the memory starts anew.
-REMEMBERED = 1_000_000
+# Pre-tokens whose piece numbers every task knows, the most frequent ones.
+LISTED = 50_000
 
-_counts: dict[str, dict[str, int]] = {}
 
-
-def pretokens(text: str) -> list[str]:
+def pretokens(text: str | None) -> list[str]:
     """The parts of ``text`` that are tokenized apart: a word with the spaces before it, less one.
 
     The model puts one space before every text, so a text is a run of words
@@ -36,26 +41,37 @@ def pretokens(text: str) -> list[str]:
     return [part[1:] for part in re.findall(f"[ {MARK}]+[^ {MARK}]*", " " + text)]
 
 
-def _counter(model: str):
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(word, n): how often each pre-token occurs in a block of texts."""
+    for batch in batches:
+        column = batch.column(0)
+        for first, end in slices(column):
+            counted = Counter()
+            for text in column.slice(first, end - first).to_pylist():
+                counted.update(pretokens(text))
+            yield pa.RecordBatch.from_arrays([pa.array(counted.keys(), pa.string()), pa.array(counted.values(), pa.int64())], names=["word", "n"])
+
+
+def _tokenizer(model: str):
+    """A function from distinct pre-tokens to their numbers of pieces."""
     import sentencepiece
 
     processor = sentencepiece.SentencePieceProcessor(model_file=model)
     pieces = map(processor.id_to_piece, range(processor.get_piece_size()))
     if any(MARK in p.lstrip(MARK) for p in pieces):
         raise ValueError("this model has pieces that span words, so words cannot be counted apart")
-    known = _counts.setdefault(model, {})
     last_space = len(processor.encode("a ")) - len(processor.encode("a"))  # a space that no word follows
+    return lambda words: [[len(ids) if word else last_space for word, ids in zip(words, processor.encode(words, num_threads=1), strict=True)]]
+
 
-    def count(texts: list[str | None]) -> list:
-        if len(known) > REMEMBERED:
-            known.clear()
-        split = [pretokens(t or "") for t in texts]
-        new = list(set().union(*split) - known.keys())
-        known.update(zip(new, map(len, processor.encode(new, num_threads=1)), strict=True))
-        known[""] = last_space
-        return [[len((t or "").encode()) for t in texts], [sum(map(known.__getitem__, s)) for s in split]]
+def _reader(pieces: dict[str, int]):
+    def read(texts: list[str | None]) -> list:
+        split = [pretokens(t) for t in texts]
+        rare = [Counter(w for w in words if w not in pieces) for words in split]
+        known = [sum(pieces.get(w, 0) for w in words) for words in split]
+        return [[len((t or "").encode()) for t in texts], known, [list(r) for r in rare], [list(r.values()) for r in rare]]
 
-    return count
+    return read
 
 
 def count_tokens(documents: DataFrame, model: str, text: str = "text") -> DataFrame:
@@ -65,4 +81,17 @@ def count_tokens(documents: DataFrame, model: str, text: str = "text") -> DataFr
     read.  Counts equal the library's own, without begin or end tokens.  A null
     text counts as empty: 0 and 0.  Columns named like the results are replaced.
     """
-    return map_texts(documents, text, "n_bytes long, n_tokens long", partial(_counter, model))
+    ship_package(documents.sparkSession)
+    whole = F.col(f"`{text}`").alias("text")
+    words = documents.select(whole).mapInArrow(_count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    pieces = checkpointed(map_texts(words, "word", "pieces int", partial(_tokenizer, model), keep_text=True))
+    listed = {r.word: r.pieces for r in most_frequent(pieces, LISTED)}
+
+    kept = [c for c in documents.columns if c not in (text, "n_bytes", "n_tokens")]
+    given = documents.select(F.struct(F.lit(0).alias("-"), *[F.col(f"`{c}`") for c in kept]).alias("given"), whole)
+    parts = "n_bytes long, known long, words array<string>, times array<long>"
+    read = checkpointed(map_texts(given, "text", parts, partial(_reader, listed))).withColumn("row", F.monotonically_increasing_id())
+    rare = read.select("row", F.inline(F.arrays_zip("words", "times"))).withColumnRenamed("words", "word")
+    sums = rare.join(pieces, "word").groupBy("row").agg(F.sum(F.col("times") * F.col("pieces")).alias("joined"))
+    total = F.col("known") + F.coalesce("joined", F.lit(0))
+    return read.join(sums, "row", "left").select(*[F.col("given")[c].alias(c) for c in kept], "n_bytes", total.alias("n_tokens"))

@@ -38,3 +38,15 @@ def test_stages_on_the_smallest_tables(spark, small_dir):
     assert left[0] >= left[1] > left[2] > left[3] * 0.99 and left[4] > 0.5 * left[0]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, small_dir)
     assert packed.select("doc_id").distinct().count() == left[4]
+
+
+def test_columns_named_like_internal_ones_stay(spark, scratch):
+    rng = random.Random(9)
+    a, b, item = (made_up_text(rng) for _ in range(3))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    extra = "row string, given string, text_hash string, _hash string, n_removed string"
+    docs = spark.createDataFrame([(i, t, "x", "y", len(t), *"12345") for i, t in enumerate([a, a, b])], f"{SCHEMA}, {extra}")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.remove_repeated_passages, corpus_pipeline.drop_benchmark_leaks):
+        docs = stage(spark, docs, scratch)
+        assert docs.columns[5:] == [c.split()[0] for c in extra.split(", ")]
+        assert sorted(r[5:] for r in docs.collect()) == [tuple("12345")] * 2
