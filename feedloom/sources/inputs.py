@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from feedloom import schemas
+from feedloom.operators.lines import posts_among, with_message
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -47,12 +48,13 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_posts(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """Posts from landed JSON-lines files, read with the declared post layout.
+    """Posts from landed files of JSON lines, in the landed-post layout.
 
-    Extra fields are ignored and missing ones are null.  Lines that are not
-    posts (notices, blank or cut-off lines) come back with a null text and
-    are dropped by the raw-post operators.  ``streaming=True`` returns a
-    streaming DataFrame over the same folder.
+    A line is a post when it is one complete JSON object with a text.  All other
+    lines (notices, blank or cut-off ones, those with anything behind their
+    object) are left out.  Extra fields are ignored and missing ones are null.
+    ``streaming=True`` returns a streaming DataFrame over the same folder.
     """
     reader = spark.readStream if streaming else spark.read
-    return reader.schema(schemas.FEED_MESSAGE).option("mode", "PERMISSIVE").json(path)
+    lines = reader.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    return posts_among(with_message(lines), keep=())

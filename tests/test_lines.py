@@ -2,6 +2,7 @@ import datetime as dt
 
 from feedloom.operators.lines import feed_health_daily, parse_feed_lines, quarantine_lines
 from feedloom import schemas
+from feedloom.sources import inputs
 
 T0 = dt.datetime(2024, 3, 1, 12, 0, 0)
 POST = '{"text":"hi","retweet_count":7,"user":{"screen_name":"ann","followers_count":"5"},"entities":{"hashtags":[{"text":"a"},{"text":null}]}}'
@@ -36,3 +37,17 @@ def test_feed_health_counts_resent_lines(spark):
     (row,) = feed_health_daily(lines(spark)).collect()
     assert (row["lines"], row["posts"], row["blank"], row["malformed"], row["notice"]) == (6, 2, 1, 2, 1)
     assert row["connections"] == 2 and row["resent"] == 1
+
+
+def test_posts_of_line_files_are_those_of_parsed_lines(spark, scratch):
+    # Made-up lines, good and bad.
+    post = '{"id": 7, "text": "hi", "user": {"screen_name": "a"}}'
+    lines = [post, post + " tail", post + post, post[:-3], "", "  ", '{"delete": {"status": {"id": 7}}}', "[1]", '{"text": "b", "extra": 1}']
+    with open(f"{scratch}/lines.json", "w") as file:
+        file.write("\n".join(lines))
+    want = [("a", "hi", 7), (None, "b", None)]
+    columns = ("user.screen_name", "text", "provider_id")
+    assert [tuple(r) for r in inputs.read_posts(spark, scratch).select(*columns).collect()] == want
+    stream = inputs.read_posts(spark, scratch, streaming=True).select(*columns)
+    stream.writeStream.format("memory").queryName("line_posts").trigger(availableNow=True).start().awaitTermination()
+    assert [tuple(r) for r in spark.table("line_posts").collect()] == want
