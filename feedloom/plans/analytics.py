@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import mentions_col, split_tags_col
-from feedloom.operators import approx, graph, profiles
+from feedloom import schemas
+from feedloom.operators import approx, audience, graph, profiles
 from feedloom.operators import index as ix
 from feedloom.operators.ingest import distinct_lines, spread_lines, with_event_time
 from feedloom.operators.models import (
@@ -23,6 +24,7 @@ from feedloom.operators.reports import folded
 from feedloom.operators.text import post_sentences
 from feedloom.plans import common
 from feedloom.session import fresh_dir
+from feedloom.sources.tables import fresh_database, publish_days
 
 
 def _dated_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,6 +42,16 @@ def approx_distinct_words_daily(spark: SparkSession, folder: str) -> DataFrame:
     return approx.distinct_words_daily(words)
 
 
+def active_accounts_by_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Store day summaries of all posts; from them alone, estimate daily, weekly and monthly active accounts."""
+    posts = spread_lines(common.feed_posts(spark, folder).where("text is not null and user.screen_name is not null"))
+    country = F.nullif(F.upper("place.country_code"), F.lit(""))
+    dated = with_event_time(distinct_lines(posts)).where("day is not null").select("day", "user.screen_name", "user.lang", country.alias("country"))
+    table = f"{fresh_database(spark, 'audience')}.account_summaries"
+    publish_days(spark, audience.summarise_days(dated), table, schemas.ACCOUNT_SUMMARIES, count=False)
+    return audience.active_accounts(spark.table(table))
+
+
 def approx_follower_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Median, 90th and 99th percentile followers per day within 1% rank error."""
     return approx.follower_quantiles_daily(_dated_raw(spark, folder))

@@ -34,7 +34,7 @@ def _publish(spark: SparkSession, df: DataFrame, table: str, name: str) -> DataF
     return spark.table(fq)
 
 
-def _ingested_raw(spark: SparkSession, folder: str) -> DataFrame:
+def ingested_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the landed posts into a fresh raw table and read it back."""
     root = f"{fresh_dir(spark, 'raw')}/posts_raw"
     append_raw(common.raw(spark, folder), root, batch_id_for(f"{folder}/feed_posts:en"))
@@ -72,7 +72,7 @@ def daily_hashtag_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_build_all(spark: SparkSession, folder: str, days: list[dt.date] | None = None) -> DataFrame:
     """Ingest, then run the daily job for every day present; rows per (table, day)."""
-    raw = _ingested_raw(spark, folder)
+    raw = ingested_raw(spark, folder)
     db = fresh_database(spark, "daily")
     return run_daily_job(spark, raw, common.lexicon(spark, folder), db, days=days)
 
@@ -81,7 +81,7 @@ def backfill_day_range(
     spark: SparkSession, folder: str, first: str = "2024-03-05", last: str = "2024-03-11"
 ) -> DataFrame:
     """Build the four tables for every day from ``first`` to ``last`` in one run."""
-    raw = _ingested_raw(spark, folder)
+    raw = ingested_raw(spark, folder)
     db = fresh_database(spark, "backfill")
     lo, hi = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
     return backfill_days(spark, raw, common.lexicon(spark, folder), db, lo, hi)

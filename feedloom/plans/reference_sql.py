@@ -5,7 +5,8 @@ names the shared common table expressions it reads (``sql/_<name>.sql``),
 which are placed before it in a WITH clause.  The statements read the
 input tables under their own names (feed_posts, feed_lines, staged_files,
 lexicon, tracked_terms) and serve as an independent check of the Spark
-jobs.
+jobs.  ``sql/estimates`` holds the exact results of jobs that estimate, to
+measure their error.
 """
 
 from __future__ import annotations

@@ -151,4 +151,42 @@ DERIVED_TABLES = {
     "hashtag_index": HASHTAG_INDEX,
 }
 
+# Tables behind searches and range reports, also partitioned by day.
+WORD_POSITIONS = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("word", T.StringType()),
+        T.StructField("post_id", T.StringType()),
+        T.StructField("wording", T.LongType()),
+        T.StructField("positions", T.ArrayType(T.IntegerType())),
+    ]
+)
+POST_NUMBERS = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("post_number", T.IntegerType()),
+        T.StructField("post_id", T.StringType()),
+    ]
+)
+BLOCK_INDEX = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("block_no", T.IntegerType()),
+        T.StructField("post_count", T.LongType()),
+        T.StructField("post_numbers", T.ArrayType(T.IntegerType())),
+        T.StructField("retweet_sum", T.LongType()),
+    ]
+)
+ACCOUNT_SUMMARIES = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("lang", T.StringType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("posts", T.LongType()),
+        T.StructField("accounts", T.BinaryType()),
+    ]
+)
+
 PARTS_OF_SPEECH = ("adj", "adv", "verb", "noun")

@@ -140,6 +140,7 @@ def publish_days(
     schema: T.StructType,
     days: Sequence[dt.date | None] | None = None,
     count: bool = True,
+    order: Sequence[str] = (),
 ) -> dict[dt.date, int]:
     """Publish the day partitions of ``df`` into a catalog table and return rows per day.
 
@@ -150,13 +151,16 @@ def publish_days(
     was.  The result
     is computed once; the returned counts (for the listed days, or for every
     day of the table when ``days`` is None) are read back from the table,
-    unless ``count`` is False (then an empty dict is returned).  Write errors
-    propagate.
+    unless ``count`` is False (then an empty dict is returned).  Files are
+    sorted by ``order``, so that readers can skip what they don't look for.
+    Write errors propagate.
     """
     ensure_day_table(spark, table, schema)
     written = Observation()
     observed = df.observe(written, F.collect_set(F.coalesce(F.col("day").cast("string"), F.lit(NO_DAY))).alias("days")) if days else df
     ordered = by_day(observed.select(*[f.name for f in schema.fields if f.name != "day"], "day"))
+    if order:
+        ordered = ordered.sortWithinPartitions("day", *order)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

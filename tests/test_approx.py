@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.operators import approx
-from feedloom.plans import common, posts
+from feedloom.plans import analytics, common, posts
+from feedloom.plans.reference_sql import compose
+from tests import compare
 
 
 def test_distinct_counts_stay_within_their_bounds(spark):
@@ -43,3 +45,12 @@ def test_bounded_files_hold_every_row_in_both_formats(spark, small_dir, fmt):
     written = posts.write_raw_bounded_files(spark, small_dir, rows_per_file=5, fmt=fmt).collect()
     assert {r["day"]: r["rows"] for r in written} == expected
     assert all(r["files"] * 5 >= r["rows"] for r in written) and any(r["files"] > 1 for r in written)
+
+
+def test_active_accounts_stay_within_their_bounds(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    cols, found = compare.rows_of_spark(analytics.active_accounts_by_range(spark, folder))
+    exact = {r[:-1]: r[-1] for r in compare.rows_of_duck(compare.duck(folder), compose("estimates/active_accounts_by_range"), cols)}
+    assert len(found) == len(exact) and {r[:-1] for r in found} == set(exact)
+    errors = sorted(0 if abs(r[-1] - exact[r[:-1]]) <= 1 else abs(r[-1] / exact[r[:-1]] - 1) for r in found)
+    assert errors[len(errors) * 95 // 100] <= 0.05 and errors[-1] <= 0.15
