@@ -19,13 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.texts import map_texts, most_frequent, slices
-from feedloom.operators.graph import checkpointed
-from feedloom.session import ship_package
+from feedloom.session import fresh_dir, ship_package
 
 MARK = "▁"  # stands for a space inside pieces, and may stand in a text itself
 
 # Pre-tokens whose piece numbers every task knows, the most frequent ones.
-LISTED = 50_000
+LISTED = 200_000
 
 
 def pretokens(text: str | None) -> list[str]:
@@ -74,6 +73,13 @@ def _reader(pieces: dict[str, int]):
     return read
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to the shared folder: words take a fraction there of what a checkpoint needs."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def count_tokens(documents: DataFrame, model: str, text: str = "text") -> DataFrame:
     """``documents`` without the text, with its ``n_bytes`` (UTF-8) and ``n_tokens``.
 
@@ -84,14 +90,15 @@ def count_tokens(documents: DataFrame, model: str, text: str = "text") -> DataFr
     ship_package(documents.sparkSession)
     whole = F.col(f"`{text}`").alias("text")
     words = documents.select(whole).mapInArrow(_count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    pieces = checkpointed(map_texts(words, "word", "pieces int", partial(_tokenizer, model), keep_text=True))
+    pieces = _stored(map_texts(words, "word", "pieces int", partial(_tokenizer, model), keep_text=True), "pretokens")
     listed = {r.word: r.pieces for r in most_frequent(pieces, LISTED)}
 
     kept = [c for c in documents.columns if c not in (text, "n_bytes", "n_tokens")]
-    given = documents.select(F.struct(F.lit(0).alias("-"), *[F.col(f"`{c}`") for c in kept]).alias("given"), whole)
-    parts = "n_bytes long, known long, words array<string>, times array<long>"
-    read = checkpointed(map_texts(given, "text", parts, partial(_reader, listed))).withColumn("row", F.monotonically_increasing_id())
+    given = documents.select(F.struct(F.lit(0).alias("-"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept)]).alias("given"), whole)
+    parts = "n_bytes long, known long, words array<string>, times array<int>"
+    numbered = map_texts(given, "text", parts, partial(_reader, listed)).withColumn("row", F.monotonically_increasing_id())
+    read = _stored(numbered, "frequencies")
     rare = read.select("row", F.inline(F.arrays_zip("words", "times"))).withColumnRenamed("words", "word")
-    sums = rare.join(pieces, "word").groupBy("row").agg(F.sum(F.col("times") * F.col("pieces")).alias("joined"))
+    sums = rare.join(pieces.select("word", "pieces"), "word").groupBy("row").agg(F.sum(F.col("times") * F.col("pieces")).alias("joined"))
     total = F.col("known") + F.coalesce("joined", F.lit(0))
-    return read.join(sums, "row", "left").select(*[F.col("given")[c].alias(c) for c in kept], "n_bytes", total.alias("n_tokens"))
+    return read.join(sums, "row", "left").select(*[F.col("given")[f"c{i}"].alias(c) for i, c in enumerate(kept)], "n_bytes", total.alias("n_tokens"))
