@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.text import mentions_col, split_tags_col
 from feedloom import schemas
-from feedloom.operators import approx, audience, graph, profiles
+from feedloom.operators import approx, audience, graph, profiles, retweets
 from feedloom.operators import index as ix
 from feedloom.operators.ingest import distinct_lines, spread_lines, with_event_time
 from feedloom.operators.models import (
@@ -146,6 +146,13 @@ def near_duplicate_posts(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(raw.select("post_id", "text").distinct())
 
 
+def retweet_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The earlier post that each retweet passes on, posts in any language."""
+    posts = spread_lines(common.feed_posts(spark, folder).where("text is not null and user.screen_name is not null"))
+    dated = with_event_time(distinct_lines(posts)).where("event_time is not null")
+    return retweets.retweet_sources(dated.select("line_id", "user.screen_name", "text", "event_time"))
+
+
 def held_out():
     """Posts whose line_id ends in 0 are held out of training."""
     return F.col("line_id") % 10 == 0
