@@ -20,8 +20,8 @@ CLEAN_STEPS: tuple[tuple[str, str, str], ...] = (
     ("symbols", r"[^A-Za-z0-9 .]", ""),
     ("spaces", r" +", " "),
 )
-# The symbols step for text in any script: keeps the letters, marks and digits of all of them.
-ANY_SCRIPT_SYMBOLS = r"[^\p{L}\p{M}\p{N} .]"
+# The symbols step for text in any script: keeps the letters and digits of all of them, with the marks that follow them.
+ANY_SCRIPT_SYMBOLS = r"[^\p{L}\p{M}\p{N} .]\p{M}*|(?<![\p{L}\p{M}\p{N}])\p{M}+"
 STEP_NAMES: tuple[str, ...] = tuple(name for name, _, _ in CLEAN_STEPS)
 
 # A standalone upper-case retweet marker: RT or RT: at the start or after a

@@ -63,16 +63,17 @@ def tag_parts_of_speech(df: DataFrame, lexicon: DataFrame, column: str = "word")
     )
 
 
-def word_occurrences(sentences: DataFrame) -> DataFrame:
+def word_occurrences(sentences: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(day, post_id, word, retweets) for every word occurrence of the sentences."""
     return sentences.select(
-        "day", "post_id", F.explode(words_col(F.col("sentence"))).alias("word"), "retweets"
+        *by, "day", "post_id", F.explode(words_col(F.col("sentence"))).alias("word"), "retweets"
     )
 
 
-def pattern_occurrences(sentences: DataFrame) -> DataFrame:
+def pattern_occurrences(sentences: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(day, post_id, first, second, last, retweets) for every three-word run."""
     return sentences.select(
+        *by,
         "day",
         "post_id",
         F.inline(trigrams_col(words_col(F.col("sentence")))),
@@ -80,29 +81,29 @@ def pattern_occurrences(sentences: DataFrame) -> DataFrame:
     ).drop("start_no")
 
 
-def hashtag_occurrences(raw: DataFrame) -> DataFrame:
+def hashtag_occurrences(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(day, post_id, hashtag, retweets) for every tag of the raw posts with a day."""
     return raw.where(F.col("day").isNotNull()).select(
-        "day", "post_id", F.explode(split_tags_col(F.col("hashtags"))).alias("hashtag"), "retweets"
+        *by, "day", "post_id", F.explode(split_tags_col(F.col("hashtags"))).alias("hashtag"), "retweets"
     )
 
 
-def word_index(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The daily word index with part-of-speech flags."""
-    index = inverted_index(word_occurrences(sentences), ["day", "word"])
+def word_index(sentences: DataFrame, lexicon: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The daily word index with part-of-speech flags, kept apart for each value of the columns ``by``."""
+    index = inverted_index(word_occurrences(sentences, by), [*by, "day", "word"])
     tagged = tag_parts_of_speech(index, lexicon)
     return tagged.select(
-        "day", "word", *PARTS_OF_SPEECH, "post_count", "post_ids", "retweet_sum"
+        *by, "day", "word", *PARTS_OF_SPEECH, "post_count", "post_ids", "retweet_sum"
     )
 
 
-def pattern_index(sentences: DataFrame) -> DataFrame:
-    """The daily index of three-word patterns."""
-    index = inverted_index(pattern_occurrences(sentences), ["day", "first", "second", "last"])
-    return index.select("day", "first", "second", "last", "post_count", "post_ids", "retweet_sum")
+def pattern_index(sentences: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The daily index of three-word patterns, kept apart for each value of the columns ``by``."""
+    index = inverted_index(pattern_occurrences(sentences, by), [*by, "day", "first", "second", "last"])
+    return index.select(*by, "day", "first", "second", "last", "post_count", "post_ids", "retweet_sum")
 
 
-def hashtag_index(raw: DataFrame) -> DataFrame:
+def hashtag_index(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The daily hashtag index, case kept, over raw posts (also those cleaning empties)."""
-    index = inverted_index(hashtag_occurrences(raw), ["day", "hashtag"])
-    return index.select("day", "hashtag", "post_count", "post_ids", "retweet_sum")
+    index = inverted_index(hashtag_occurrences(raw, by), [*by, "day", "hashtag"])
+    return index.select(*by, "day", "hashtag", "post_count", "post_ids", "retweet_sum")

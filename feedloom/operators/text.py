@@ -71,14 +71,16 @@ def explode_hashtags(df: DataFrame, column: str = "hashtags") -> DataFrame:
     ).withColumn("tag_no", (F.col("tag_no") + 1).cast("int"))
 
 
-def post_sentences(raw: DataFrame, any_script: bool = False) -> DataFrame:
+def post_sentences(raw: DataFrame, any_script: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """The sentence table: one row per sentence of each raw post with a day.
 
     Hashtags are lower-cased; repeated raw rows repeat their sentences.
-    ``any_script`` keeps the letters of every script, not of English alone.
+    ``any_script`` keeps the letters of every script, not of English alone;
+    ``by`` names further columns of the posts to carry.
     """
     dated = raw.where(F.col("day").isNotNull())
     return dated.select(
+        *by,
         "day",
         "post_id",
         F.explode(sentences_col(clean_text_col(F.col("text"), any_script=any_script))).alias("sentence"),

@@ -12,9 +12,10 @@ from feedloom.functions.text import split_tags_col
 from feedloom.functions.timefmt import utc_instant, week_start
 from feedloom.operators import index as ix
 from feedloom.operators import search
+from feedloom.operators.ingest import raw_posts
 from feedloom.operators.text import post_sentences
 from feedloom.plans import common
-from feedloom.plans.daily import backfill_days, run_daily_job
+from feedloom.plans.daily import backfill_days, build_all_languages, run_daily_job
 from feedloom.plans.posts import batch_id_for
 from feedloom.session import fresh_dir
 from feedloom.sources.tables import (
@@ -48,6 +49,17 @@ def daily_post_sentences(spark: SparkSession, folder: str) -> DataFrame:
     return published.select("day", "post_id", "sentence", "hashtags", "retweets")
 
 
+def multilingual_daily_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the day tables of every profile language; return the word index of all of them."""
+    posts = common.feed_posts(spark, folder).where("user.lang != ''")
+    root = fresh_dir(spark, "languages")
+    raw_posts(posts, lang=None, keep=("line_id", "lang")).write.parquet(f"{root}/posts")
+    database = fresh_database(spark, "languages")
+    build_all_languages(spark, spark.read.parquet(f"{root}/posts"), common.lexicon(spark, folder), database)
+    index = spark.table(f"{database}.word_index")
+    return index.select("lang", "day", *[c for c in index.columns if c not in ("lang", "day")])
+
+
 def daily_word_index(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the daily word index with part-of-speech flags and return it."""
     sentences = post_sentences(common.raw(spark, folder))

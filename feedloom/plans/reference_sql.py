@@ -2,7 +2,8 @@
 
 Each ``sql/<job>.sql`` file holds one job's statement; its first line
 names the shared common table expressions it reads (``sql/_<name>.sql``),
-which are placed before it in a WITH clause.  The statements read the
+which are placed before it in a WITH clause.  A file that starts with
+``-- all rows of:`` stands for the rows of the jobs it names together.  The statements read the
 input tables under their own names (feed_posts, feed_lines, staged_files,
 lexicon, tracked_terms) and serve as an independent check of the Spark
 jobs.  ``sql/estimates`` holds the exact results of jobs that estimate, to
@@ -24,6 +25,8 @@ def compose(name: str) -> str:
     """The complete statement of job ``name``."""
     text = (SQL_DIR / f"{name}.sql").read_text()
     header, _, body = text.partition("\n")
+    if header.startswith("-- all rows of:"):
+        return " UNION ALL BY NAME ".join(f"(SELECT * FROM ({compose(job)}))" for job in header.split(":")[1].split())
     if not header.startswith("-- uses:"):
         raise ValueError(f"{name}.sql must start with a '-- uses:' line")
     uses = header[len("-- uses:"):].split()
