@@ -23,12 +23,16 @@ def _fragment(name: str) -> str:
 
 def compose(name: str) -> str:
     """The complete statement of job ``name``."""
-    text = (SQL_DIR / f"{name}.sql").read_text()
+    return statement((SQL_DIR / f"{name}.sql").read_text())
+
+
+def statement(text: str) -> str:
+    """The complete statement of a job's SQL, with the expressions that its first line names."""
     header, _, body = text.partition("\n")
     if header.startswith("-- all rows of:"):
         return " UNION ALL BY NAME ".join(f"(SELECT * FROM ({compose(job)}))" for job in header.split(":")[1].split())
     if not header.startswith("-- uses:"):
-        raise ValueError(f"{name}.sql must start with a '-- uses:' line")
+        raise ValueError("a statement must start with a '-- uses:' line")
     uses = header[len("-- uses:"):].split()
     body = body.strip()
     if not uses:

@@ -94,6 +94,8 @@ def test_any_script_keeps_letters_of_every_script(spark):
     assert one(spark, kept, russian) == "Привет мир Ёлка 5"
     assert one(spark, kept, japanese) == "東京 で がんばって"
     assert one(spark, clean_text_col, japanese) is None
+    # A combining mark stays with the letter or digit before it and goes without one.
+    assert one(spark, kept, "e\u0301\u0302 !\u0301x \u0301y 5\u20e3") == "e\u0301\u0302 x y 5\u20e3"
 
 
 def test_cleaning_runs_each_pattern_once(spark):
