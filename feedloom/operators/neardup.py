@@ -116,6 +116,18 @@ def _links_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield batch()
 
 
+def texts_that_meet(bands: DataFrame, texts: DataFrame) -> DataFrame:
+    """(band_key, text_key, shingles) of the texts that share a band with another.
+
+    Most texts share no band, so their shingles need not travel.  The size of
+    arrays is unknown before they are read, and a guess would broadcast all
+    texts; merge joins hold no table in memory.
+    """
+    shared = bands.groupBy("band_key").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    meeting = bands.join(shared.hint("merge"), "band_key").join(texts.hint("merge"), "text_key")
+    return meeting.select("band_key", "text_key", "shingles")
+
+
 def near_duplicate_groups(posts: DataFrame, text: str = "text", key: str = "post_id") -> DataFrame:
     """(key, group_id, group_size) for posts whose cleaned wording is nearly the same.
 
@@ -133,18 +145,15 @@ def near_duplicate_groups(posts: DataFrame, text: str = "text", key: str = "post
     runs = shingles(words_col(F.regexp_replace("clean", r"\.", " ")))
     texts = checkpointed(texts.select("clean", "text_key", runs.alias("shingles")))
     bands = checkpointed(texts.select("text_key", F.explode(band_keys(F.col("shingles"))).alias("band_key")))
-    # Most texts share no band, so their shingles need not travel.
-    shared = bands.groupBy("band_key").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    meeting = bands.join(shared, "band_key").join(texts, "text_key").select("band_key", "text_key", "shingles")
-    in_order = meeting.repartition("band_key").sortWithinPartitions("band_key")
+    in_order = texts_that_meet(bands, texts).repartition("band_key").sortWithinPartitions("band_key")
     links = checkpointed(in_order.mapInArrow(_links_in_order, "src string, dst string").distinct())
     nodes = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node")))
     parts = connected_components(nodes, links).withColumnsRenamed({"node": "text_key", "component": "group_key"})
     grouped = (
-        cleaned.join(texts.select("clean", "text_key"), "clean")
-        .join(parts, "text_key", "left")
+        cleaned.join(texts.select("clean", "text_key").hint("merge"), "clean")
+        .join(parts.hint("merge"), "text_key", "left")
         .select("key", F.coalesce("group_key", "text_key").alias("group_key"))
         .distinct()
     )
     sizes = grouped.groupBy("group_key").agg(F.count(F.lit(1)).alias("group_size"), F.min("key").alias("group_id"))
-    return grouped.join(sizes.where("group_size > 1"), "group_key").select(F.col("key").alias(key), "group_id", "group_size")
+    return grouped.join(sizes.where("group_size > 1").hint("merge"), "group_key").select(F.col("key").alias(key), "group_id", "group_size")

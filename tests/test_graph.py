@@ -49,6 +49,19 @@ def test_near_duplicates_group_edited_copies(spark):
     assert groups == {"p1": ("p1", 3), "p2": ("p1", 3), "p3": ("p1", 3)}
 
 
+def test_near_duplicates_broadcast_no_texts(spark):
+    from feedloom.operators.neardup import near_duplicate_groups, texts_that_meet
+
+    bands = spark.createDataFrame([("a", 1), ("b", 1), ("c", 2)], "text_key string, band_key long")
+    texts = spark.createDataFrame([(k, [1, 2]) for k in "abc"], "text_key string, shingles array<long>")
+    meeting = texts_that_meet(bands, texts)
+    assert sorted(r["text_key"] for r in meeting.collect()) == ["a", "b"]
+    groups = near_duplicate_groups(spark.createDataFrame([("p", "one two"), ("q", "one two")], "post_id string, text string"))
+    for df in (meeting, groups):
+        df.collect()
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicates_equal_comparing_all_pairs(spark):
     from itertools import combinations
 
