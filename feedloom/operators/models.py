@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import clean_text_col, has_retweet_marker, mentions_col
+from feedloom.session import fresh_dir
 
 LANGUAGE_FEATURES = 1 << 15
 POPULARITY_FEATURES = 1 << 16
@@ -105,7 +106,11 @@ def fit_popularity_model(train: DataFrame, label: str = "label") -> PipelineMode
         outputCol="features",
     )
     lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.01, elasticNetParam=0.0)
-    return Pipeline(stages=[tf, assemble, lr]).fit(train)
+    # A freshly fitted regression keeps its training summary, and with it the session, which can't be sent to
+    # executors once it has observed a query.  A stored model has no summary.
+    stored = f"{fresh_dir(train.sparkSession, 'models')}/popularity"
+    Pipeline(stages=[tf, assemble, lr]).fit(train).save(stored)
+    return PipelineModel.load(stored)
 
 
 def score_popularity(model: PipelineModel, posts: DataFrame) -> DataFrame:
