@@ -86,3 +86,14 @@ def test_many_days_equal_union_of_single_days(spark):
     for d in [r["day"] for r in raw.where(F.col("day").isNotNull()).select("day").distinct().collect()]:
         apart += [tuple(r) for r in ix.hashtag_index(raw.where(F.col("day") == d)).collect()]
     assert together == sorted(apart)
+
+
+def test_daily_index_moves_each_id_once(spark):
+    # Made-up ids: a digest, and others that only look like one.
+    ids = ["0123456789abcdef" * 2, "0123456789ABCDEF" * 2, "0123456789abcdef", ""]
+    rows = spark.createDataFrame([(D, i, "x y z", 1) for i in ids], "day date, post_id string, sentence string, retweets int")
+    index = ix.pattern_index(rows)
+    assert [(r["post_count"], r["post_ids"], r["retweet_sum"]) for r in index.collect()] == [(4, " ".join(sorted(ids)), 4)]
+    plan = index._jdf.queryExecution().sparkPlan().toString()
+    exchanges = index._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning")
+    assert exchanges == 2, plan  # posts before they are taken apart, then keys by day
