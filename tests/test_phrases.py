@@ -75,3 +75,9 @@ def test_blocks_hold_the_posts_of_the_daily_indexes(spark):
     for kind, rows in occurrences.items():
         daily = ix.inverted_index(rows, ["day", kind]).collect()
         assert {(kind, r["day"], r[kind]): set(r["post_ids"].split()) for r in daily} == {k: v for k, v in listed.items() if k[0] == kind}
+
+
+def test_words_of_a_block_stay_where_its_posts_are(spark):
+    _, raw = made_up_posts(spark)
+    plan = blocks.block_index(raw, blocks.number_posts(raw))._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")
