@@ -6,6 +6,7 @@ from collections import defaultdict
 
 from feedloom.operators import blocks, phrases
 from feedloom.operators import index as ix
+from feedloom.operators import text
 from feedloom.operators.text import post_sentences
 
 DAYS = [dt.date(2024, 3, 1), dt.date(2024, 3, 2), None]
@@ -81,3 +82,8 @@ def test_words_of_a_block_stay_where_its_posts_are(spark):
     _, raw = made_up_posts(spark)
     plan = blocks.block_index(raw, blocks.number_posts(raw))._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Generate") < plan.index("Exchange")
+
+
+def test_posts_are_dealt_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(text, "POSTS_PER_TASK", 10)
+    assert text.spread_posts(spark.range(500), 500, "id").rdd.getNumPartitions() == 50
