@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from feedloom.operators.ingest import raw_posts
 from feedloom.operators.lines import is_json_object, posts_from_lines
-from feedloom.plans import common, streams
+from feedloom.plans import common, indexes, streams
 from feedloom.sources.tables import create_database, publish_days, read_raw
 from feedloom.streaming.ingest import start_ingest
 from feedloom.streaming.sources import feed_lines_stream
@@ -53,3 +53,18 @@ def test_only_one_complete_object_counts_as_a_post(spark):
     lines = ['{"text":"a"}', '{"text":"a"} xyz', '{"text":"a"},{"text":"b"}', '{"text":"a"}{"text":"b"}', '{"text":', None]
     rows = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "n int, line string")
     assert [r[0] for r in rows.where(is_json_object(F.col("line"))).select("n").collect()] == [0]
+
+
+def test_late_days_shuffle_only_the_posts_of_their_part(spark, small_dir, monkeypatch):
+    class Stop(Exception):
+        pass
+
+    def stop(rows, *_):
+        filters.extend(line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line)
+        raise Stop
+
+    filters = []
+    monkeypatch.setattr(indexes, "append_raw", stop)
+    with pytest.raises(Stop):
+        indexes.refresh_late_days(spark, small_dir)
+    assert "received_at" in filters[-1]
