@@ -239,6 +239,42 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert [text[i] for i in range(3)] == [f"{i} alone has this & that" for i in range(3)]
 
 
+def test_suffix_arrays_find_all_common_runs():
+    rng = random.Random(5)
+    symbols = [*(rng.randrange(3) for _ in range(300)), *[1] * 50, 9]
+    assert pages.suffix_array(np.array(symbols)).tolist() == sorted(range(len(symbols)), key=lambda i: symbols[i:])
+
+    passages = [sentence(rng, n) for n in (9, 10, 11, 25, 40)]
+    texts = [" ".join(rng.choice([*passages, sentence(rng, 3), "a a a a a a a"]) for _ in range(rng.randrange(1, 7))) for _ in range(40)]
+    windows = [[tuple(t.split()[i : i + pages.RUN]) for i in range(len(t.split()) - pages.RUN + 1)] for t in texts]
+    found_on = Counter(w for ws in windows for w in set(ws))
+    for fewest in (1, 2, 5, 12):
+        for ws, places in zip(windows, pages.common_runs(texts, fewest), strict=True):
+            assert places == [i for i, w in enumerate(ws) if found_on[w] >= fewest]
+
+
+@pytest.mark.parametrize("array_chars", [pages.ARRAY_CHARS, 1_500])
+def test_boilerplate_is_what_many_pages_of_a_host_share(spark, monkeypatch, array_chars):
+    monkeypatch.setattr(pages, "ARRAY_CHARS", array_chars)
+    rng = random.Random(6)
+    notice, quotation, story = sentence(rng, 12), sentence(rng, 15), sentence(rng, 200).split()
+    own = [sentence(rng, 40) for _ in range(60)]
+    quoting = [f"{t}\n\n{quotation}" if i < 3 else t for i, t in enumerate(own)]
+    versions = [" ".join([*story[:i], "changed", *story[i + 1 :]]) for i in range(12)]
+    rows, want = [], {}
+    for host, wrap, texts, frame in (
+        ("plain", "<body>%s</body>", quoting, notice),
+        ("articles", "<nav>x</nav><article>%s</article>", quoting, notice),
+        ("versions", "<article>%s</article>", versions, ""),
+    ):
+        for text in texts:
+            html = "".join(f"<p>{block}</p>" for block in (frame, *text.split("\n\n")))
+            want[len(rows)] = text
+            rows.append((len(rows), f"http://{host}.org/{len(rows)}", wrap % html))
+    got = pages.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == want and len(got) == len(rows)
+
+
 def test_networks_learn_from_labelled_texts(spark, documents):
     rng = random.Random(2)
     samples = [(sentence(rng, 40, "abcde" if i % 2 else "defgh"), "xy"[i % 2]) for i in range(200)]
